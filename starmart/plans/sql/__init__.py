@@ -27,3 +27,13 @@ def over_star_schema(select_sql: str) -> str:
 def statement(name: str) -> str:
     """The runnable statement for report ``name``."""
     return over_star_schema(text(name))
+
+
+def available() -> list[str]:
+    """Names of the statements shipped with the package."""
+    names = []
+    for entry in resources.files(__package__).iterdir():
+        name = entry.name
+        if name.endswith(".sql") and name != "star_schema.sql":
+            names.append(name[:-4])
+    return sorted(names)

@@ -227,3 +227,33 @@ def refresh(
     step("fact_sales", build_fact)
     load.finish("complete")
     return mart
+
+
+def upsert_table(
+    store: TableStore,
+    layer: str,
+    name: str,
+    batch: DataFrame,
+    keys: list[str],
+    base: DataFrame | None = None,
+) -> DataFrame:
+    """Upsert ``batch`` into a stored table on ``keys`` and publish the result.
+
+    The target is ``base`` when given (for instance another warehouse's
+    table), else the stored table itself.  A batch that changes the columns
+    fails before anything is written; an empty batch leaves the table as it
+    is; on a missing target the batch is written as is.
+    """
+    target = base if base is not None else store.read_or_none(layer, name)
+    guard_schema(name, target, batch)
+    if target is not None and batch.isEmpty():
+        if base is None:
+            return target
+        return store.publish(layer, name, target)
+    return store.publish(layer, name, upsert_by_key(target, batch, keys))
+
+
+def incremental_batch(source: DataFrame, target: DataFrame | None, ts: str = "loaded_timestamp") -> DataFrame:
+    """Source rows stamped after the target's newest stamp; every row when the
+    target is absent, empty or has only null stamps."""
+    return newer_than(source, high_watermark(target, ts), ts)

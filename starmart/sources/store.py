@@ -107,6 +107,7 @@ class TableStore:
         partition_by: list[str] | None = None,
         validate: Callable[[DataFrame], None] | None = None,
         files_per_partition: int = 4,
+        meta: dict | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version of ``layer.name`` and return it read back.
 
@@ -114,7 +115,8 @@ class TableStore:
         previous version then stays current.  With ``partition_by`` each value
         gets its own folder; rows of one value are spread over
         ``files_per_partition`` writers so a large value does not end up in a
-        single task.
+        single task.  ``meta`` is kept in the commit record (for example the
+        last applied micro-batch of a stream).
         """
         versions = self.versions(layer, name)
         seq = (versions[-1] + 1) if versions else 1
@@ -139,6 +141,7 @@ class TableStore:
             "data": data,
             "schema": _reorder_for_read(schema, partition_by).json(),
             "partition_by": list(partition_by or []),
+            "meta": dict(meta or {}),
         }
         self.fs.write_text_atomic(f"{self._commit_dir(layer, name)}/{seq:08d}.json", json.dumps(record))
         if self.on_publish is not None:

@@ -285,3 +285,42 @@ def reseller_customer_overlap(spark: SparkSession, source_dir: str) -> DataFrame
 def backfilled_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return audits.backfilled_sales_report(s["direct_sales"], s["reseller_flat_sales"], s["reseller_nested_sales"])
+
+
+# -- sampling and identity -------------------------------------------------
+def sample_sales_stratified(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
+    """A repeatable 1% sample of fact rows in every (sales agent, month)."""
+    from starmart.functions.dates import month_key_from_date_key
+    from starmart.operators.sampling import stratified_sample
+
+    fact = stored_mart(spark, source_dir).fact()
+    rows = fact.select(
+        month_key_from_date_key("bought_date_key").alias("month_key"),
+        *fact.columns,
+        F.col("_metadata.file_name").alias("__file"),
+        F.col("_metadata.row_index").alias("__row"),
+    )
+    sample = stratified_sample(
+        rows, ["sales_agent_key", "month_key"], one_in=100, seed=seed, identity=[F.col("__file"), F.col("__row")]
+    )
+    return sample.select("month_key", *fact.columns)
+
+
+def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers linked by normal email or exact phone, grouped into people."""
+    from starmart.functions.text import normal_email
+    from starmart.operators.graph import component_sizes, connected_components
+
+    customers = stored_mart(spark, source_dir).table("dim_customer")
+    nodes = customers.select(F.col("customer_key").alias("id"))
+    links = customers.select(
+        F.col("customer_key").alias("id"), F.concat(F.lit("e:"), normal_email("customer_email")).alias("value")
+    ).unionByName(
+        customers.select(F.col("customer_key").alias("id"), F.concat(F.lit("p:"), F.col("customer_phone")).alias("value"))
+    )
+    labelled = component_sizes(connected_components(nodes, links))
+    return labelled.select(
+        F.col("id").alias("customer_key"),
+        F.col("component").alias("person_key"),
+        F.col("component_size").cast("bigint"),
+    )

@@ -324,3 +324,26 @@ def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFr
         F.col("component").alias("person_key"),
         F.col("component_size").cast("bigint"),
     )
+
+
+# -- models ----------------------------------------------------------------
+def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.plans import models
+
+    mart = stored_mart(spark, source_dir)
+    return models.monthly_demand_forecast(mart.fact(), mart.table("dim_product"))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.plans import models
+
+    return models.customer_segments(stored_mart(spark, source_dir).fact())
+
+
+def channel_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.plans import models
+
+    mart = stored_mart(spark, source_dir)
+    return models.channel_propensity(
+        mart.table("staging_transactions"), mart.table("dim_customer"), mart.table("dim_channel")
+    )

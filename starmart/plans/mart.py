@@ -17,6 +17,7 @@ staged sales.  Dimensions are rebuilt from each delivery alone.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -59,6 +60,30 @@ LAYER_OF = {
 }
 
 
+# The load's steps in dependency order: every step of a wave reads only
+# tables of earlier waves (or sources).  Sales staging does not wait for the
+# customer dimension, since sales are keyed by hashing, not by lookup.
+LOAD_WAVES = [
+    [*RAW_NAMES.values(), "dim_date"],
+    ["staging_channels", "staging_resellers", "dim_geography"],
+    ["staging_products", "dim_channel", "dim_sales_agent"],
+    ["dim_product", "staging_customers"],
+    ["dim_customer", "staging_direct_sales", "staging_flat_reseller_sales", "staging_nested_reseller_sales"],
+    ["staging_transactions"],
+    ["fact_sales"],
+]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has
+    cores, so that landing and every later step use all cores.  Inputs of
+    many files are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class Mart:
     """Read access to the stored tables of one warehouse."""
@@ -105,8 +130,12 @@ def refresh(
     store: TableStore,
     loaded_at=DEFAULT_LOAD_TIME,
     calendar: tuple[dt.date, dt.date] = (DEFAULT_START, DEFAULT_END),
+    max_parallel_steps: int = 4,
 ) -> Mart:
-    """Load one delivery into the warehouse (first load or repeat load)."""
+    """Load one delivery into the warehouse (first load or repeat load).
+
+    ``max_parallel_steps`` bounds how many independent steps run at once.
+    """
     spark = store.spark
     load = _Load(store, _load_id(loaded_at))
     mart = Mart(store)
@@ -118,53 +147,9 @@ def refresh(
             build()
             load.finish(name)
 
-    # 1. Raw layer and calendar.
-    for source in SOURCE_SCHEMAS:
-        step(RAW_NAMES[source], lambda s=source: store.publish("raw", RAW_NAMES[s], land(s, sources[s], loaded_at)))
-    step("dim_date", lambda: load.publish_core("dim_date", dim_date(spark, *calendar)))
-
-    # 2-3. Master data and their dimensions.
-    step(
-        "staging_channels",
-        lambda: store.publish("staging", "staging_channels", staging.staging_channels(load.table("raw_channels"))),
-    )
-    step(
-        "staging_resellers",
-        lambda: store.publish("staging", "staging_resellers", staging.staging_resellers(load.table("raw_resellers"))),
-    )
-    step("dim_geography", lambda: load.publish_core("dim_geography", core.dim_geography(load.table("raw_geography"))))
-    step(
-        "staging_products",
-        lambda: store.publish(
-            "staging",
-            "staging_products",
-            staging.staging_products(load.table("raw_products"), load.table("dim_geography")),
-        ),
-    )
-    step("dim_channel", lambda: load.publish_core("dim_channel", core.dim_channel(load.table("staging_channels"))))
-    step(
-        "dim_sales_agent",
-        lambda: load.publish_core("dim_sales_agent", core.dim_sales_agent(load.table("staging_resellers"))),
-    )
-    step("dim_product", lambda: load.publish_core("dim_product", core.dim_product(load.table("staging_products"))))
-
-    # 4-5. Customers.
-    step(
-        "staging_customers",
-        lambda: store.publish(
-            "staging",
-            "staging_customers",
-            staging.staging_customers(
-                load.table("raw_customers"),
-                load.table("raw_reseller_flat_sales"),
-                load.table("raw_reseller_nested_sales"),
-                load.table("dim_sales_agent"),
-            ),
-        ),
-    )
-    step("dim_customer", lambda: load.publish_core("dim_customer", core.dim_customer(load.table("staging_customers"))))
+    def build_raw(source: str) -> None:
+        store.publish("raw", RAW_NAMES[source], spread(land(source, sources[source], loaded_at)))
 
-    # 6. Sales feeds, incrementally.
     def stage_sales(name: str, raw_name: str, conform) -> None:
         target = store.read_or_none("staging", name)
         fresh = newer_than(load.table(raw_name), high_watermark(target))
@@ -178,35 +163,61 @@ def refresh(
     def dims():
         return load.table("dim_product"), load.table("dim_channel"), load.table("dim_sales_agent")
 
-    step(
-        "staging_direct_sales",
-        lambda: stage_sales(
+    def build_fact() -> None:
+        batch = core.fact_sales(load.table("staging_transactions"), load.table("dim_sales_agent"))
+        target = store.read_or_none("core", "fact_sales")
+        guard_schema("fact_sales", target, batch)
+        load.publish_core("fact_sales", upsert_by_key(target, batch, ["sales_key"]))
+
+    steps = {
+        **{RAW_NAMES[src]: (lambda s=src: build_raw(s)) for src in SOURCE_SCHEMAS},
+        "dim_date": lambda: load.publish_core("dim_date", dim_date(spark, *calendar)),
+        "staging_channels": lambda: store.publish(
+            "staging", "staging_channels", staging.staging_channels(load.table("raw_channels"))
+        ),
+        "staging_resellers": lambda: store.publish(
+            "staging", "staging_resellers", staging.staging_resellers(load.table("raw_resellers"))
+        ),
+        "dim_geography": lambda: load.publish_core("dim_geography", core.dim_geography(load.table("raw_geography"))),
+        "staging_products": lambda: store.publish(
+            "staging",
+            "staging_products",
+            staging.staging_products(load.table("raw_products"), load.table("dim_geography")),
+        ),
+        "dim_channel": lambda: load.publish_core("dim_channel", core.dim_channel(load.table("staging_channels"))),
+        "dim_sales_agent": lambda: load.publish_core(
+            "dim_sales_agent", core.dim_sales_agent(load.table("staging_resellers"))
+        ),
+        "dim_product": lambda: load.publish_core("dim_product", core.dim_product(load.table("staging_products"))),
+        "staging_customers": lambda: store.publish(
+            "staging",
+            "staging_customers",
+            staging.staging_customers(
+                load.table("raw_customers"),
+                load.table("raw_reseller_flat_sales"),
+                load.table("raw_reseller_nested_sales"),
+                load.table("dim_sales_agent"),
+            ),
+        ),
+        "dim_customer": lambda: load.publish_core(
+            "dim_customer", core.dim_customer(load.table("staging_customers"))
+        ),
+        "staging_direct_sales": lambda: stage_sales(
             "staging_direct_sales",
             "raw_direct_sales",
             lambda raw: staging.staging_direct_sales(raw, load.table("dim_product"), load.table("dim_channel")),
         ),
-    )
-    step(
-        "staging_flat_reseller_sales",
-        lambda: stage_sales(
+        "staging_flat_reseller_sales": lambda: stage_sales(
             "staging_flat_reseller_sales",
             "raw_reseller_flat_sales",
             lambda raw: staging.staging_reseller_sales(raw, *dims(), quantity="quantity", nested=False),
         ),
-    )
-    step(
-        "staging_nested_reseller_sales",
-        lambda: stage_sales(
+        "staging_nested_reseller_sales": lambda: stage_sales(
             "staging_nested_reseller_sales",
             "raw_reseller_nested_sales",
             lambda raw: staging.staging_reseller_sales(raw, *dims(), quantity="qty", nested=True),
         ),
-    )
-
-    # 7. All staged sales in one shape.
-    step(
-        "staging_transactions",
-        lambda: store.publish(
+        "staging_transactions": lambda: store.publish(
             "staging",
             "staging_transactions",
             staging.staging_transactions(
@@ -215,16 +226,17 @@ def refresh(
                 load.table("staging_nested_reseller_sales"),
             ),
         ),
-    )
-
-    # 8. The fact, upserted on sales_key from every staged sale.
-    def build_fact() -> None:
-        batch = core.fact_sales(load.table("staging_transactions"), load.table("dim_sales_agent"))
-        target = store.read_or_none("core", "fact_sales")
-        guard_schema("fact_sales", target, batch)
-        load.publish_core("fact_sales", upsert_by_key(target, batch, ["sales_key"]))
-
-    step("fact_sales", build_fact)
+        "fact_sales": build_fact,
+    }
+    # Steps of one wave depend only on earlier waves, so they run as
+    # concurrent Spark jobs; waves run in order.
+    for wave in LOAD_WAVES:
+        with ThreadPoolExecutor(max_workers=max_parallel_steps) as pool:
+            futures = [pool.submit(step, name, steps[name]) for name in wave]
+            errors = [f.exception() for f in futures]
+        first = next((e for e in errors if e is not None), None)
+        if first is not None:
+            raise first
     load.finish("complete")
     return mart
 

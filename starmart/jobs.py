@@ -69,6 +69,15 @@ def land_raw_sources(spark: SparkSession, source_dir: str, loaded_at=DEFAULT_LOA
     return out
 
 
+def partitioned_fact_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact partitioned by sale month; rows per written partition,
+    counted from the written table."""
+    from starmart.plans.core import write_fact_by_month
+
+    written = write_fact_by_month(fresh_store(spark, "fact-by-month"), stored_mart(spark, source_dir).fact())
+    return written.groupBy("sale_month").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def land_nested_feed(spark: SparkSession, source_dir: str, loaded_at=DEFAULT_LOAD_TIME) -> DataFrame:
     """The nested reseller feed landed flat in the raw layer."""
     store = fresh_store(spark, "raw-nested")

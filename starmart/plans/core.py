@@ -81,3 +81,18 @@ def fact_sales(staged_transactions: DataFrame, dim_sales_agent: DataFrame) -> Da
     )
     df = df.withColumn("sales_key", surrogate_key("sales_agent_key", "transaction_id"))
     return enforce_contract(df.select(*FACT_SALES.fieldNames()), FACT_SALES, "fact_sales")
+
+
+def with_sale_month(fact: DataFrame) -> DataFrame:
+    """The fact with ``sale_month`` (yyyyMM integer, null when undated)."""
+    return fact.withColumn("sale_month", F.floor(F.col("bought_date_key") / 100).cast("int"))
+
+
+def write_fact_by_month(store, fact: DataFrame, name: str = "fact_sales_by_month") -> DataFrame:
+    """Publish the fact partitioned by sale month and return it read back.
+
+    Each month is one folder, so a month's readers touch that folder only.
+    The whole table is written as a new version, so a sale that a correction
+    moved to another month leaves no copy in its old month.
+    """
+    return store.publish("core", name, with_sale_month(fact), partition_by=["sale_month"])

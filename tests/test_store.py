@@ -51,3 +51,23 @@ def test_partitioned_write_prunes_and_keeps_null_partition(spark, scratch, capsy
     assert [r.id for r in back.where("m is null").collect()] == [4]
     back.where("m = 202001").explain()
     assert "PartitionFilters" in capsys.readouterr().out
+
+
+def test_fact_by_month_partitions_and_corrections(spark, scratch, capsys):
+    from starmart.plans.core import write_fact_by_month
+
+    store = TableStore(spark, scratch)
+    fact = spark.createDataFrame(
+        [("a", 20200105), ("b", 20200210), ("c", None), ("d", 20200111)], "sales_key string, bought_date_key int"
+    )
+    written = write_fact_by_month(store, fact)
+    jan = written.where("sale_month = 202001")
+    assert sorted(r.sales_key for r in jan.collect()) == ["a", "d"]
+    jan.explain()
+    assert "PartitionFilters: [isnotnull(sale_month" in capsys.readouterr().out
+    # A correction moves sale "a" to February; January keeps no copy.
+    moved = fact.where("sales_key != 'a'").unionByName(spark.createDataFrame([("a", 20200201)], fact.schema))
+    again = write_fact_by_month(store, moved)
+    assert sorted(r.sales_key for r in again.where("sale_month = 202001").collect()) == ["d"]
+    assert sorted(r.sales_key for r in again.where("sale_month = 202002").collect()) == ["a", "b"]
+    assert [r.sales_key for r in again.where("sale_month is null").collect()] == ["c"]

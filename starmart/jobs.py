@@ -259,6 +259,31 @@ def running_revenue_by_agent(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.running_revenue_by_agent(stored_mart(spark, source_dir).fact())
 
 
+def commission_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    mart = stored_mart(spark, source_dir)
+    return reports.commission_reconciliation(mart.fact(), mart.table("dim_sales_agent"))
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and current version of every stored table after a load, by layer."""
+    from starmart.plans.mart import LAYER_OF
+
+    mart = stored_mart(spark, source_dir)
+    parts = []
+    for name, layer in LAYER_OF.items():
+        version = mart.store.versions(layer, name)[-1]
+        parts.append(
+            mart.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows",
+                F.lit(version).cast("int").alias("version"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def price_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.price_mismatch_report(stored_mart(spark, source_dir).fact())
 

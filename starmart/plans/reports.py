@@ -249,3 +249,19 @@ def customer_lookup_orphans(fact: DataFrame, dim_customer: DataFrame) -> DataFra
     orphan_keys = bounded_broadcast(orphan_keys, 1_000_000)
     rows = fact.join(orphan_keys, "customer_key", "left_semi")
     return rows.select("sales_key", "transaction_id", "sales_agent_key", "customer_key")
+
+
+def commission_reconciliation(fact: DataFrame, dim_sales_agent: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per listed reseller and month: commission booked in the fact against the
+    reseller's rate times revenue, with the difference and a flag when it
+    exceeds ``tolerance``."""
+    statement = reseller_commission_statement(fact, dim_sales_agent)
+    # Rate times revenue in exact decimals, so halves round the same way everywhere.
+    expected = F.round(F.col("commission_pct").cast("decimal(12,6)") * F.col("revenue").cast("decimal(20,2)"), 2)
+    booked = F.col("commission").cast("decimal(20,2)")
+    return statement.select(
+        "sales_agent_key", "month_key", "reseller_name", "commission_pct", "revenue", "commission",
+        expected.cast("double").alias("expected_commission"),
+        (booked - expected).cast("double").alias("difference"),
+        (F.abs(booked - expected) > tolerance).alias("flagged"),
+    )

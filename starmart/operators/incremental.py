@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.relational import bounded_broadcast, timestamp_literal
+from starmart.operators.relational import timestamp_literal
 
 DRIFT_SCHEMA = "column_name string, change string, target_type string, batch_type string"
 
@@ -63,7 +63,11 @@ def upsert_by_key(
     for k in keys[1:]:
         present = present & F.col(k).isNotNull()
     batch_keys = batch.select(*keys).where(present).distinct()
-    batch_keys = bounded_broadcast(batch_keys, broadcast_limit)
+    # Bound the batch by its rows, which stops reading early, rather than by
+    # its distinct keys, which would aggregate a large batch just to learn
+    # that it is large.
+    if batch.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        batch_keys = F.broadcast(batch_keys)
     kept = target.join(batch_keys, keys, "left_anti").select(*target.columns)
     return kept.unionByName(batch)
 

@@ -244,7 +244,10 @@ def customer_lookup_orphans(fact: DataFrame, dim_customer: DataFrame) -> DataFra
     orphan keys are joined back to the fact: broadcast when few, otherwise a
     semi join that adaptive execution splits if one key is skewed.
     """
-    keys = fact.select("customer_key").where(F.col("customer_key").isNotNull()).distinct()
+    # Checkpointed so the optimizer cannot push the anti join below the
+    # distinct, which would shuffle every fact row's key instead of the
+    # partially aggregated distinct keys.
+    keys = fact.select("customer_key").where(F.col("customer_key").isNotNull()).distinct().checkpoint()
     orphan_keys = keys.join(dim_customer.select("customer_key"), "customer_key", "left_anti")
     orphan_keys = bounded_broadcast(orphan_keys, 1_000_000)
     rows = fact.join(orphan_keys, "customer_key", "left_semi")

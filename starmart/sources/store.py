@@ -19,7 +19,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.sources.fs import FileSystem
@@ -106,16 +105,15 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         validate: Callable[[DataFrame], None] | None = None,
-        files_per_partition: int = 4,
         meta: dict | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version of ``layer.name`` and return it read back.
 
         ``validate`` receives the written data and may raise to refuse it; the
         previous version then stays current.  With ``partition_by`` each value
-        gets its own folder; rows of one value are spread over
-        ``files_per_partition`` writers so a large value does not end up in a
-        single task.  ``meta`` is kept in the commit record (for example the
+        gets its own folder; rows are rebalanced by the partition columns, so
+        each writer holds few values and adaptive execution splits a large
+        value over as many writers as its size needs.  ``meta`` is kept in the commit record (for example the
         last applied micro-batch of a stream).
         """
         versions = self.versions(layer, name)
@@ -125,8 +123,7 @@ class TableStore:
         schema = df.schema
         writer_df = df
         if partition_by:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-            writer_df = df.repartition(*[F.col(c) for c in partition_by], salt)
+            writer_df = df.hint("rebalance", *partition_by)
             writer = writer_df.write.partitionBy(*partition_by)
         else:
             writer = writer_df.write

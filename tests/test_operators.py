@@ -80,7 +80,7 @@ def test_key_violations_reports_null_and_repeated(spark):
 
 
 def test_collapse_takes_minimum_per_column(spark):
-    # One reseller and email with (Zoe, Adams) and (Amy, Young) collapse to (Amy, Adams);
+    # The names are made up for the test.  One reseller and email with (Zoe, Adams) and (Amy, Young) collapse to (Amy, Adams);
     # two null emails form one customer.
     df = spark.createDataFrame(
         [(1, "e", "Zoe", "Adams"), (1, "e", "Amy", "Young"), (1, None, "X", None), (1, None, None, "Y")],

@@ -44,7 +44,7 @@ def test_empty_table_round_trip(spark, scratch):
 def test_partitioned_write_prunes_and_keeps_null_partition(spark, scratch, capsys):
     store = TableStore(spark, scratch)
     df = spark.createDataFrame([(1, 202001), (2, 202001), (3, 202002), (4, None)], "id int, m int")
-    store.publish("core", "p", df, partition_by=["m"], files_per_partition=2)
+    store.publish("core", "p", df, partition_by=["m"])
     back = store.read("core", "p")
     assert back.columns == ["id", "m"]
     assert sorted(r.id for r in back.where("m = 202001").collect()) == [1, 2]

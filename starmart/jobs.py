@@ -331,7 +331,7 @@ def sample_sales_stratified(spark: SparkSession, source_dir: str, seed: int = 7)
     rows = fact.select(
         month_key_from_date_key("bought_date_key").alias("month_key"),
         *fact.columns,
-        F.col("_metadata.file_name").alias("__file"),
+        F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.row_index").alias("__row"),
     )
     sample = stratified_sample(

@@ -33,8 +33,8 @@ MASK = 0x7FFFFFFFFFFFFFFF
 
 def row_identity(df: DataFrame) -> list[Column]:
     """A stable identity for rows read straight from Parquet files: the file
-    name and the row's position in it.  Identical rows stay distinct."""
-    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    and the row's position in it.  Identical rows stay distinct."""
+    return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
 
 
 def _renamed(df: DataFrame, strata: Sequence[str]) -> DataFrame:

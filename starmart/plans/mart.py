@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.operators.contracts import require_primary_key
 from starmart.operators.incremental import guard_schema, high_watermark, newer_than, upsert_by_key
@@ -74,6 +75,12 @@ LOAD_WAVES = [
 ]
 
 
+def sale_month(df: DataFrame):
+    """Sales are filed by sale month (yyyyMM), so an upsert rewrites only the
+    months it touches."""
+    return F.floor(df["bought_date_key"] / 100).cast("int")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table that arrives in fewer splits than the cluster has
     cores, so that landing and every later step use all cores.  Inputs of
@@ -158,7 +165,7 @@ def refresh(
             guard_schema(name, target, batch)
             if batch.isEmpty():
                 return
-        store.publish("staging", name, upsert_by_key(target, batch, STAGED_SALES_KEYS[name]))
+        store.upsert_by_value("staging", name, batch, STAGED_SALES_KEYS[name], sale_month)
 
     def dims():
         return load.table("dim_product"), load.table("dim_channel"), load.table("dim_sales_agent")
@@ -167,7 +174,7 @@ def refresh(
         batch = core.fact_sales(load.table("staging_transactions"), load.table("dim_sales_agent"))
         target = store.read_or_none("core", "fact_sales")
         guard_schema("fact_sales", target, batch)
-        load.publish_core("fact_sales", upsert_by_key(target, batch, ["sales_key"]))
+        store.upsert_by_value("core", "fact_sales", batch, ["sales_key"], sale_month)
 
     steps = {
         **{RAW_NAMES[src]: (lambda s=src: build_raw(s)) for src in SOURCE_SCHEMAS},
@@ -247,22 +254,23 @@ def upsert_table(
     name: str,
     batch: DataFrame,
     keys: list[str],
-    base: DataFrame | None = None,
+    value=sale_month,
 ) -> DataFrame:
     """Upsert ``batch`` into a stored table on ``keys`` and publish the result.
 
-    The target is ``base`` when given (for instance another warehouse's
-    table), else the stored table itself.  A batch that changes the columns
-    fails before anything is written; an empty batch leaves the table as it
-    is; on a missing target the batch is written as is.
+    Stored rows whose key occurs in the batch are replaced by all batch rows;
+    with a ``value`` function (sale month by default) only the folders the
+    batch touches are rewritten.  A batch that changes the columns fails
+    before anything is written; an empty batch leaves the table as it is; on
+    a missing target the batch is written as is.
     """
-    target = base if base is not None else store.read_or_none(layer, name)
+    target = store.read_or_none(layer, name)
     guard_schema(name, target, batch)
     if target is not None and batch.isEmpty():
-        if base is None:
-            return target
-        return store.publish(layer, name, target)
-    return store.publish(layer, name, upsert_by_key(target, batch, keys))
+        return target
+    if value is None:
+        return store.publish(layer, name, upsert_by_key(target, batch, keys))
+    return store.upsert_by_value(layer, name, batch, keys, value)
 
 
 def incremental_batch(source: DataFrame, target: DataFrame | None, ts: str = "loaded_timestamp") -> DataFrame:

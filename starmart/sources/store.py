@@ -18,12 +18,15 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.sources.fs import FileSystem
 
 COMMITS = "_commits"
+# Folder-name column of tables filed by value; it never appears in the files.
+VALUE_COLUMN = "__value"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -83,16 +86,23 @@ class TableStore:
     def schema(self, layer: str, name: str) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.commit_record(layer, name)["schema"]))
 
-    def path(self, layer: str, name: str) -> str:
-        rec = self.commit_record(layer, name)
-        return f"{self.table_dir(layer, name)}/{rec['data']}"
+    def read(self, layer: str, name: str, version: int | None = None, values: list | None = None) -> DataFrame:
+        """The table as of its latest (or the given) committed version.
 
-    def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
-        """The table as of its latest (or the given) committed version."""
+        For a table filed by value, ``values`` restricts the read to the
+        folders of those values (text, or None for the null value).
+        """
         rec = self.commit_record(layer, name, version)
         schema = T.StructType.fromJson(json.loads(rec["schema"]))
-        path = f"{self.table_dir(layer, name)}/{rec['data']}"
-        return self.spark.read.schema(schema).parquet(path)
+        base = self.table_dir(layer, name)
+        if "parts" not in rec:
+            return self.spark.read.schema(schema).parquet(f"{base}/{rec['data']}")
+        parts = rec["parts"]
+        wanted = parts.values() if values is None else [parts[_value_key(v)] for v in values if _value_key(v) in parts]
+        paths = [f"{base}/{rel}" for rel in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
@@ -145,6 +155,83 @@ class TableStore:
             self.on_publish(layer, name, seq)
         return self.read(layer, name).select(*schema.fieldNames())
 
+    def publish_by_value(
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        value: Column,
+        carry: dict[str, str] | None = None,
+        validate: Callable[[DataFrame], None] | None = None,
+        meta: dict | None = None,
+    ) -> DataFrame:
+        """Write ``df`` as the next version, filed in one folder per distinct
+        integer ``value`` (for example a sale month).
+
+        Folders listed in ``carry`` (value text -> folder of an earlier
+        version) become part of the new version without being rewritten, so
+        a change to a few values rewrites only their folders.  The value is
+        kept out of the files; the table's columns are exactly ``df``'s.
+        """
+        versions = self.versions(layer, name)
+        seq = (versions[-1] + 1) if versions else 1
+        data = f"v{seq:08d}-{uuid.uuid4().hex[:8]}"
+        base = self.table_dir(layer, name)
+        schema = df.schema
+        filed = df.withColumn(VALUE_COLUMN, value.cast("bigint")).hint("rebalance", VALUE_COLUMN)
+        filed.write.partitionBy(VALUE_COLUMN).mode("errorifexists").parquet(f"{base}/{data}")
+        parts = dict(carry or {})
+        for folder in self.fs.list_names(f"{base}/{data}"):
+            if folder.startswith(VALUE_COLUMN + "="):
+                parts[_value_key(_folder_value(folder))] = f"{data}/{folder}"
+        record = {"version": seq, "data": data, "schema": schema.json(), "parts": parts, "meta": dict(meta or {})}
+        if validate is not None:
+            paths = [f"{base}/{rel}" for rel in parts.values()]
+            validate(self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema))
+        self.fs.write_text_atomic(f"{self._commit_dir(layer, name)}/{seq:08d}.json", json.dumps(record))
+        if self.on_publish is not None:
+            self.on_publish(layer, name, seq)
+        return self.read(layer, name)
+
+    def upsert_by_value(
+        self,
+        layer: str,
+        name: str,
+        batch: DataFrame,
+        keys: list[str],
+        value,
+        meta: dict | None = None,
+    ) -> DataFrame:
+        """Upsert ``batch`` on ``keys`` into a table filed by ``value`` (a
+        function from a DataFrame to its integer value Column).
+
+        Only the folders of values that occur in the batch, or that hold a
+        stored row with one of the batch's keys, are read and rewritten; all
+        other folders are carried over.  Finding the latter scans only the
+        key and value columns of the stored table.  Stored rows with a null
+        key are never replaced.
+        """
+        from starmart.operators.incremental import upsert_by_key
+
+        if not self.exists(layer, name) or "parts" not in self.commit_record(layer, name):
+            target = self.read_or_none(layer, name)
+            rows = upsert_by_key(target, batch, keys) if target is not None else batch
+            return self.publish_by_value(layer, name, rows, value(rows), meta=meta)
+        record = self.commit_record(layer, name)
+        target = self.read(layer, name)
+        batch = batch.select(*target.columns)
+        present = F.col(keys[0]).isNotNull()
+        for k in keys[1:]:
+            present = present & F.col(k).isNotNull()
+        batch_keys = batch.select(*keys).where(present).distinct()
+        holding = target.select(*keys, value(target).alias("__v")).join(batch_keys, keys, "left_semi").select("__v")
+        arriving = batch.select(value(batch).alias("__v"))
+        touched = {r[0] for r in holding.unionByName(arriving).distinct().collect()}
+        affected = self.read(layer, name, values=list(touched))
+        rows = upsert_by_key(affected, batch, keys)
+        carry = {k: rel for k, rel in record["parts"].items() if k not in {_value_key(v) for v in touched}}
+        return self.publish_by_value(layer, name, rows, value(rows), carry=carry, meta=meta)
+
     # -- load journal ----------------------------------------------------
     def _journal(self, load_id: str) -> str:
         safe = "".join(ch if ch.isalnum() else "_" for ch in load_id)
@@ -158,6 +245,15 @@ class TableStore:
             self.fs.write_text_atomic(self._journal(load_id), json.dumps(details or {}))
 
 
+def _value_key(v) -> str:
+    return "null" if v is None else str(int(v))
+
+
+def _folder_value(folder: str):
+    text = folder.split("=", 1)[1]
+    return None if text == "__HIVE_DEFAULT_PARTITION__" else int(text)
+
+
 def _reorder_for_read(schema: T.StructType, partition_by: list[str] | None) -> T.StructType:
     if not partition_by:
         return schema

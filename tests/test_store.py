@@ -71,3 +71,36 @@ def test_fact_by_month_partitions_and_corrections(spark, scratch, capsys):
     assert sorted(r.sales_key for r in again.where("sale_month = 202001").collect()) == ["d"]
     assert sorted(r.sales_key for r in again.where("sale_month = 202002").collect()) == ["a", "b"]
     assert [r.sales_key for r in again.where("sale_month is null").collect()] == ["c"]
+
+
+def month(df):
+    return F.floor(F.col("d") / 100).cast("int")
+
+
+def test_upsert_by_value_rewrites_only_touched_folders(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = [("a", 20200105, 1), ("b", 20200210, 1), ("c", None, 1), ("d", 20200311, 1), (None, 20200312, 1)]
+    store.upsert_by_value("core", "f", spark.createDataFrame(rows, "k string, d int, v int"), ["k"], month)
+    first = store.commit_record("core", "f")["parts"]
+    assert set(first) == {"202001", "202002", "202003", "null"}
+    # "a" moves from January to February, "e" is new in March; nothing else changes.
+    batch = spark.createDataFrame([("a", 20200220, 2), ("e", 20200301, 2), ("e", 20200301, 2)], "k string, d int, v int")
+    out = store.upsert_by_value("core", "f", batch, ["k"], month)
+    parts = store.commit_record("core", "f")["parts"]
+    assert "202001" not in parts
+    assert parts["null"] == first["null"]
+    assert parts["202002"] != first["202002"] and parts["202003"] != first["202003"]
+    got = sorted(map(repr, out.collect()))
+    expected = [("b", 20200210, 1), ("c", None, 1), ("d", 20200311, 1), (None, 20200312, 1),
+                ("a", 20200220, 2), ("e", 20200301, 2), ("e", 20200301, 2)]
+    assert got == sorted(map(repr, spark.createDataFrame(expected, "k string, d int, v int").collect()))
+    assert out.columns == ["k", "d", "v"]
+    assert [tuple(r) for r in store.read("core", "f", values=[None]).collect()] == [("c", None, 1)]
+
+
+def test_upsert_by_value_with_empty_batch_keeps_rows(spark, scratch):
+    store = TableStore(spark, scratch)
+    df = spark.createDataFrame([("a", 20200105)], "k string, d int")
+    store.upsert_by_value("core", "f", df, ["k"], month)
+    out = store.upsert_by_value("core", "f", df.where("false"), ["k"], month)
+    assert [tuple(r) for r in out.collect()] == [("a", 20200105)]

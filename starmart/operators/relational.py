@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,7 +136,3 @@ def add_member(dim: DataFrame, values: Mapping[str, object]) -> DataFrame:
         *[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in dim.schema.fields]
     )
     return dim.unionByName(row)
-
-
-def null_safe_key(cols: Sequence[str]) -> list[Column]:
-    return [F.col(c) for c in cols]

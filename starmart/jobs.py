@@ -183,7 +183,11 @@ def check_positive_amount(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.dimension_key_violations(core_tables(stored_mart(spark, source_dir)))
+    """Null or repeated keys of the dimensions a load of ``source_dir`` would
+    publish; any row means the load refuses that dimension."""
+    from starmart.plans.mart import candidate_dimensions
+
+    return checks.dimension_key_violations(candidate_dimensions(Sources(spark, source_dir)))
 
 
 def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:

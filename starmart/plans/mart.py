@@ -248,6 +248,32 @@ def refresh(
     return mart
 
 
+def candidate_dimensions(
+    sources: Sources,
+    loaded_at=DEFAULT_LOAD_TIME,
+    calendar: tuple[dt.date, dt.date] = (DEFAULT_START, DEFAULT_END),
+) -> dict[str, DataFrame]:
+    """The six dimensions a load of ``sources`` would publish, computed
+    without writing anything, so their keys can be checked before (or
+    instead of) publishing."""
+    spark = sources.spark
+    raw = {name: land(name, sources[name], loaded_at) for name in SOURCE_SCHEMAS}
+    geography = core.dim_geography(raw["geography"])
+    agents = core.dim_sales_agent(staging.staging_resellers(raw["resellers"]))
+    return {
+        "dim_channel": core.dim_channel(staging.staging_channels(raw["channels"])),
+        "dim_sales_agent": agents,
+        "dim_product": core.dim_product(staging.staging_products(raw["products"], geography)),
+        "dim_customer": core.dim_customer(
+            staging.staging_customers(
+                raw["customers"], raw["reseller_flat_sales"], raw["reseller_nested_sales"], agents
+            )
+        ),
+        "dim_geography": geography,
+        "dim_date": dim_date(spark, *calendar),
+    }
+
+
 def upsert_table(
     store: TableStore,
     layer: str,

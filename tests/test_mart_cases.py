@@ -134,3 +134,13 @@ def test_drifted_source_is_refused(spark, small_dir, scratch):
     bad = src["direct_sales"].withColumn("qty", F.col("qty").cast("double"))
     with pytest.raises(SourceSchemaError):
         src.replace(direct_sales=bad)["direct_sales"]
+
+
+def test_key_violations_are_reported_for_a_refused_dimension(spark, small_dir):
+    from starmart.plans.checks import dimension_key_violations
+    from starmart.plans.mart import candidate_dimensions
+
+    twice = [(1, "Ann", "Lee", "a@x.test", "1", "a", "t", "c", "z"), (1, "Ann", "Lee", "a@x.test", "1", "a", "t", "c", "z")]
+    src = delivery(spark, small_dir, direct=[direct_sale(0)], customers=twice)
+    rows = [tuple(r) for r in dimension_key_violations(candidate_dimensions(src)).collect()]
+    assert len(rows) == 1 and rows[0][0] == "dim_customer" and rows[0][2] == 2

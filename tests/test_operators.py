@@ -162,3 +162,36 @@ def test_checks_pass_clean_and_count_planted_faults(spark):
     assert rows(quality.check_unique(keys, "k")) == [("a", 2)]
     assert quality.check_grain(keys, ["k"]).count() == 1
     assert quality.check_grain(spark.createDataFrame([("a",), ("b",)], "k string"), ["k"]).count() == 0
+
+
+def test_conform_pad_and_strict_casts(spark):
+    from pyspark.sql import types as T
+
+    from starmart.operators.relational import cast_columns, conform, pad
+
+    df = spark.createDataFrame([(1, "x")], "`Reseller ID` bigint, `Product name` string")
+    out = conform(df, {"reseller_id": "Reseller ID", "again": "Reseller ID", "product_name": "Product name"})
+    assert out.columns == ["reseller_id", "again", "product_name"] and tuple(out.first()) == (1, 1, "x")
+    schema = T.StructType([T.StructField("reseller_id", T.IntegerType()), T.StructField("rate", T.DoubleType()),
+                           T.StructField("kind", T.StringType())])
+    padded = pad(out, schema, {"kind": "direct"})
+    assert padded.schema.simpleString() == schema.simpleString() and tuple(padded.first()) == (1, None, "direct")
+    big = spark.createDataFrame([(2**40,)], "v bigint")
+    with pytest.raises(Exception):
+        cast_columns(big, {"v": "int"}).collect()
+
+
+def test_seed_keeps_blanks_and_fails_on_bad_rows(spark, scratch):
+    from starmart.sources.files import SOURCE_SCHEMAS, read_seed
+
+    # Made-up city rows for the test.
+    path = f"{scratch}/geo.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("id,cityname,countryname,regionname\n1,Alba ,Lorland,North\n2,Brünn,Vovaland,Central\n")
+    rows = [tuple(r) for r in read_seed(spark, path, SOURCE_SCHEMAS["geography"]).collect()]
+    assert rows == [(1, "Alba ", "Lorland", "North"), (2, "Brünn", "Vovaland", "Central")]
+    bad = f"{scratch}/bad.csv"
+    with open(bad, "w", encoding="utf-8") as f:
+        f.write("id,cityname,countryname,regionname\nx,Alba,Lorland,North\n")
+    with pytest.raises(Exception):
+        read_seed(spark, bad, SOURCE_SCHEMAS["geography"]).collect()

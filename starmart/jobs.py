@@ -268,6 +268,16 @@ def commission_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.commission_reconciliation(mart.fact(), mart.table("dim_sales_agent"))
 
 
+def returns_by_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    mart = stored_mart(spark, source_dir)
+    return reports.returns_by_product_month(mart.fact(), mart.table("dim_product"))
+
+
+def channel_mix_by_agent_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    mart = stored_mart(spark, source_dir)
+    return reports.channel_mix_by_agent_year(mart.fact(), mart.table("dim_date"), mart.table("dim_channel"))
+
+
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and current version of every stored table after a load, by layer."""
     from starmart.plans.mart import LAYER_OF

@@ -268,3 +268,46 @@ def commission_reconciliation(fact: DataFrame, dim_sales_agent: DataFrame, toler
         (booked - expected).cast("double").alias("difference"),
         (F.abs(booked - expected) > tolerance).alias("flagged"),
     )
+
+
+def returns_by_product_month(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Returned cards (negative quantity) per product and sale month: return
+    rows, units returned and amount refunded, beside the month's sales rows
+    of that product and the share of rows that are returns."""
+    rows = fact.where(F.col("product_key").isNotNull()).select(
+        "product_key",
+        month_key_from_date_key("bought_date_key").alias("month_key"),
+        (F.col("qty") < 0).alias("is_return"),
+        "qty",
+        "total_amount",
+    )
+    agg = rows.groupBy("product_key", "month_key").agg(
+        _count().alias("sales"),
+        F.count_if("is_return").alias("returns"),
+        (-F.sum(F.when(F.col("is_return"), F.col("qty")))).cast("bigint").alias("units_returned"),
+        (-F.round(F.sum(F.when(F.col("is_return"), F.col("total_amount").cast(SUM_TYPE))), 2)).cast("double").alias("refunded"),
+    ).where(F.col("returns") > 0)
+    agg = lookup(agg, dim_product, "product_key", "product_key", {"product_name": "product_name"})
+    return agg.select(
+        "product_key", "product_name", "month_key", F.col("sales").cast("bigint"), F.col("returns").cast("bigint"),
+        "units_returned", "refunded", F.round(F.col("returns") / F.col("sales"), 4).alias("return_share"),
+    )
+
+
+def channel_mix_by_agent_year(fact: DataFrame, dim_date: DataFrame, dim_channel: DataFrame) -> DataFrame:
+    """Each channel's share of a sales agent's rows and revenue per year."""
+    rows = lookup(fact, dim_date, "bought_date_key", "date_key", {"year_key": "year_key"})
+    per = rows.groupBy("sales_agent_key", "year_key", "channel_key").agg(
+        _count().alias("sales"), F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("revenue_exact")
+    )
+    per = lookup(per, dim_channel, "channel_key", "channel_key", {"channel_name": "channel_name"})
+    per = per.groupBy("sales_agent_key", "year_key", "channel_name").agg(
+        F.sum("sales").alias("sales"), F.sum("revenue_exact").alias("revenue_exact")
+    )
+    w = Window.partitionBy("sales_agent_key", "year_key")
+    return per.select(
+        "sales_agent_key", "year_key", "channel_name",
+        F.col("sales").cast("bigint"),
+        F.round("revenue_exact", 2).cast("double").alias("revenue"),
+        F.round(F.col("sales") / F.sum("sales").over(w), 4).alias("sales_share"),
+    )

@@ -35,6 +35,7 @@ def warehouse_root(spark: SparkSession, purpose: str) -> str:
 
 
 def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
+    """A new, empty warehouse for a job that loads by itself."""
     return TableStore(spark, warehouse_root(spark, f"{purpose}-{uuid.uuid4().hex[:10]}"))
 
 
@@ -46,6 +47,7 @@ def stored_mart(spark: SparkSession, source_dir: str, loaded_at=DEFAULT_LOAD_TIM
 
 
 def core_tables(mart: Mart) -> dict[str, DataFrame]:
+    """The seven core tables of a stored mart, by name."""
     return {name: mart.table(name) for name in CORE}
 
 
@@ -87,42 +89,52 @@ def land_nested_feed(spark: SparkSession, source_dir: str, loaded_at=DEFAULT_LOA
 
 # -- stored tables of the mart --------------------------------------------
 def dim_geography_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The geography dimension: cities as delivered, keyed by their id."""
     return stored_mart(spark, source_dir).table("dim_geography")
 
 
 def dim_channel_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The channel dimension: one row per delivered channel."""
     return stored_mart(spark, source_dir).table("dim_channel")
 
 
 def dim_sales_agent_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales-agent dimension: resellers by their own id plus agent 0 for direct sales."""
     return stored_mart(spark, source_dir).table("dim_sales_agent")
 
 
 def dim_product_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension: hashed keys and the geography of each product's city."""
     return stored_mart(spark, source_dir).table("dim_product")
 
 
 def dim_customer_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension: direct customers plus reseller customers merged by email."""
     return stored_mart(spark, source_dir).table("dim_customer")
 
 
 def dim_date_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored default calendar."""
     return stored_mart(spark, source_dir).table("dim_date")
 
 
 def staging_direct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Direct sales in the common staged shape, keys hashed and no commission."""
     return stored_mart(spark, source_dir).table("staging_direct_sales")
 
 
 def staging_flat_reseller_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flat reseller feed staged: names matched exactly, money rounded, commission computed."""
     return stored_mart(spark, source_dir).table("staging_flat_reseller_sales")
 
 
 def staging_nested_reseller_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nested reseller feed staged like the flat one, keeping product name and created date."""
     return stored_mart(spark, source_dir).table("staging_nested_reseller_sales")
 
 
 def staging_all_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three staged feeds stacked in one 13-column shape."""
     return stored_mart(spark, source_dir).table("staging_transactions")
 
 
@@ -143,18 +155,22 @@ def calendar_custom_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- data checks -----------------------------------------------------------
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of each of the mart's 32 data checks."""
     return checks.mart_quality_report(core_tables(stored_mart(spark, source_dir)))
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values of the columns the mart declares unique."""
     return checks.repeated_values(core_tables(stored_mart(spark, source_dir)))
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null counts of the 17 columns the mart declares not null."""
     return checks.null_counts(core_tables(stored_mart(spark, source_dir)))
 
 
 def check_accepted_channel_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel names outside the accepted list, with their row counts."""
     dim = stored_mart(spark, source_dir).table("dim_channel")
     return quality.check_accepted_values(dim, "channel_name", checks.ACCEPTED_CHANNEL_NAMES).select(
         "channel_name", F.col("rows").cast("bigint")
@@ -162,23 +178,28 @@ def check_accepted_channel_names(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def check_product_price_positive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose price is not above zero."""
     return quality.check_positive(stored_mart(spark, source_dir).table("dim_product"), "product_price")
 
 
 def check_commission_rate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales agents whose commission rate lies outside 0 to 1."""
     return quality.check_in_range(stored_mart(spark, source_dir).table("dim_sales_agent"), "commission_pct", 0, 1)
 
 
 def check_commission_null_iff_direct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with a commission on a direct sale or none on a listed reseller's sale."""
     fact = stored_mart(spark, source_dir).fact()
     return quality.check_null_iff(fact, quality.commission_null_iff_direct_violation())
 
 
 def check_sales_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One sales key that occurs more than once, if any."""
     return quality.check_grain(stored_mart(spark, source_dir).fact(), ["sales_key"])
 
 
 def check_positive_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose amount is zero or negative."""
     return quality.check_positive(stored_mart(spark, source_dir).fact(), "total_amount")
 
 
@@ -191,21 +212,25 @@ def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fact foreign key: null rows and rows matching no dimension row."""
     return checks.foreign_key_orphans(core_tables(stored_mart(spark, source_dir)))
 
 
 def customer_lookup_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose customer key has no customer-dimension row."""
     mart = stored_mart(spark, source_dir)
     return reports.customer_lookup_orphans(mart.fact(), mart.table("dim_customer"))
 
 
 # -- reports ---------------------------------------------------------------
 def revenue_by_month_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Direct-sales rows, units and revenue per month and channel."""
     mart = stored_mart(spark, source_dir)
     return reports.revenue_by_month_channel(mart.fact(), mart.table("dim_channel"))
 
 
 def revenue_commission_by_quarter_region_agent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and commission per quarter, card region and sales agent."""
     mart = stored_mart(spark, source_dir)
     return reports.revenue_commission_by_quarter_region_agent(
         mart.fact(), mart.table("dim_date"), mart.table("dim_geography"), mart.table("dim_sales_agent")
@@ -213,67 +238,81 @@ def revenue_commission_by_quarter_region_agent(spark: SparkSession, source_dir:
 
 
 def reseller_commission_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly statement per listed reseller: rows, revenue and commission owed."""
     mart = stored_mart(spark, source_dir)
     return reports.reseller_commission_statement(mart.fact(), mart.table("dim_sales_agent"))
 
 
 def top_products_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best-selling products by revenue in each quarter."""
     mart = stored_mart(spark, source_dir)
     return reports.top_products_by_quarter(mart.fact(), mart.table("dim_date"), mart.table("dim_product"))
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: first and last sale date, rows, units and spend."""
     return reports.customer_lifetime_value(stored_mart(spark, source_dir).fact())
 
 
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and revenue per ISO weekday and channel."""
     mart = stored_mart(spark, source_dir)
     return reports.sales_by_weekday(mart.fact(), mart.table("dim_date"), mart.table("dim_channel"))
 
 
 def revenue_by_product_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly units, revenue and distinct products per country of the card's city."""
     mart = stored_mart(spark, source_dir)
     return reports.revenue_by_product_country(mart.fact(), mart.table("dim_date"), mart.table("dim_geography"))
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers per first-purchase month and months since."""
     return reports.cohort_retention(stored_mart(spark, source_dir).fact())
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month (HyperLogLog++)."""
     return reports.approx_distinct_customers_by_month(stored_mart(spark, source_dir).fact())
 
 
 def approx_amount_quantiles_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per channel."""
     mart = stored_mart(spark, source_dir)
     return reports.approx_amount_quantiles_by_channel(mart.fact(), mart.table("dim_channel"))
 
 
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products holding at least 1% of all fact rows, with their shares."""
     mart = stored_mart(spark, source_dir)
     return reports.heavy_hitter_products(mart.fact(), mart.table("dim_product"))
 
 
 def sales_rollup_channel_agent_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and revenue rolled up from (year, agent, channel) to a grand total."""
     mart = stored_mart(spark, source_dir)
     return reports.sales_rollup_channel_agent_year(mart.fact(), mart.table("dim_date"), mart.table("dim_channel"))
 
 
 def running_revenue_by_agent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per sales agent with its running total."""
     return reports.running_revenue_by_agent(stored_mart(spark, source_dir).fact())
 
 
 def commission_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commission booked per reseller and month against rate times revenue."""
     mart = stored_mart(spark, source_dir)
     return reports.commission_reconciliation(mart.fact(), mart.table("dim_sales_agent"))
 
 
 def returns_by_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned cards per product and month: rows, units and amount refunded."""
     mart = stored_mart(spark, source_dir)
     return reports.returns_by_product_month(mart.fact(), mart.table("dim_product"))
 
 
 def channel_mix_by_agent_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each channel's share of a sales agent's rows and revenue per year."""
     mart = stored_mart(spark, source_dir)
     return reports.channel_mix_by_agent_year(mart.fact(), mart.table("dim_date"), mart.table("dim_channel"))
 
@@ -299,16 +338,19 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose amount differs from catalogue price times quantity."""
     return audits.price_mismatch_report(stored_mart(spark, source_dir).fact())
 
 
 # -- feed audits -----------------------------------------------------------
 def collapse_reseller_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One customer per reseller and exact email, attributes taken column by column, with sales."""
     s = Sources(spark, source_dir)
     return audits.collapse_reseller_customers(s["reseller_flat_sales"], s["reseller_nested_sales"])
 
 
 def unmatched_names_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed product and channel names that match nothing, flagging near matches."""
     s = Sources(spark, source_dir)
     return audits.unmatched_names_report(
         s["reseller_flat_sales"], s["reseller_nested_sales"], s["products"], s["channels"]
@@ -316,21 +358,25 @@ def unmatched_names_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_transactions_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale ids delivered more than once per feed: copies and distinct versions."""
     s = Sources(spark, source_dir)
     return audits.duplicate_transactions_report(s["direct_sales"], s["reseller_flat_sales"], s["reseller_nested_sales"])
 
 
 def customer_email_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reseller customers split only by the case or blanks of their email."""
     s = Sources(spark, source_dir)
     return audits.customer_email_variants(s["reseller_flat_sales"], s["reseller_nested_sales"])
 
 
 def reseller_customer_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normal emails seen at two or more sellers."""
     s = Sources(spark, source_dir)
     return audits.reseller_customer_overlap(s["customers"], s["reseller_flat_sales"], s["reseller_nested_sales"])
 
 
 def backfilled_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and amount per feed and month for sales dated before 2019."""
     s = Sources(spark, source_dir)
     return audits.backfilled_sales_report(s["direct_sales"], s["reseller_flat_sales"], s["reseller_nested_sales"])
 
@@ -376,6 +422,7 @@ def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFr
 
 # -- models ----------------------------------------------------------------
 def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per product for the three months after the data ends."""
     from starmart.plans import models
 
     mart = stored_mart(spark, source_dir)
@@ -383,12 +430,14 @@ def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers clustered by recency, frequency and spend."""
     from starmart.plans import models
 
     return models.customer_segments(stored_mart(spark, source_dir).fact())
 
 
 def channel_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scored held-out reseller sales from a model predicting their channel."""
     from starmart.plans import models
 
     mart = stored_mart(spark, source_dir)

@@ -15,18 +15,25 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     nodes and every node the smallest label of its values.  Both steps are
     aggregations that combine partially before the shuffle, so a value
     shared by a huge number of nodes costs one row per task; the node-value
-    join is split by adaptive execution if a value is skewed.  Labels are
-    checkpointed each round so the plan stays short.  Rounds stop when no
-    label changes.  Returns (``id``, ``component``).
+    join is split by adaptive execution if a value is skewed.  After each
+    round every node also takes its label's label (pointer jumping): labels
+    are always node ids of the same component and never grow, so this is
+    safe and lets a long chain settle in logarithmically many rounds.
+    Labels are checkpointed each round so the plan stays short.  Rounds stop
+    when no label changes.  Returns (``id``, ``component``).
     """
     links = links.where(F.col("value").isNotNull()).select("id", "value").distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         value_label = links.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))
         offered = links.join(value_label, "value").groupBy("id").agg(F.min("vlabel").alias("offer"))
+        stepped = labels.join(offered, "id", "left").select(
+            "id", "label", F.least("label", F.coalesce("offer", "label")).alias("step")
+        )
+        jump = stepped.select(F.col("id").alias("step"), F.col("step").alias("jump"))
         new = (
-            labels.join(offered, "id", "left")
-            .select("id", "label", F.least("label", F.coalesce("offer", "label")).alias("new_label"))
+            stepped.join(jump, "step", "left")
+            .select("id", "label", F.least("step", F.coalesce("jump", "step")).alias("new_label"))
             .checkpoint()
         )
         changed = new.where(F.col("new_label") != F.col("label")).limit(1).count()

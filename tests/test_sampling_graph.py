@@ -73,3 +73,16 @@ def test_components_match_union_find(spark):
     link_df = spark.createDataFrame(links, "id string, value string")
     got = {r.id: (r.component, r.component_size) for r in component_sizes(connected_components(node_df, link_df)).collect()}
     assert got == brute_components(nodes, links)
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    from starmart.operators import graph
+
+    n = 64
+    nodes = spark.createDataFrame([(f"n{i:03d}",) for i in range(n)], "id string")
+    links = spark.createDataFrame(
+        [(f"n{i:03d}", f"v{i}") for i in range(n - 1)] + [(f"n{i + 1:03d}", f"v{i}") for i in range(n - 1)],
+        "id string, value string",
+    )
+    out = graph.connected_components(nodes, links, max_rounds=12)
+    assert {r.component for r in out.collect()} == {"n000"}

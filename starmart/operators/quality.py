@@ -154,14 +154,25 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence) -> DataFrame:
                 F.lit(table).alias("table_name"), "check_name", F.col("failures").cast("bigint")
             )
         )
+    # One grouping per (table, columns), shared by the uniqueness and grain
+    # checks of the same key (Spark reuses the identical exchange).
+    groupings: dict[tuple, DataFrame] = {}
+
+    def counted(table: str, cols: tuple) -> DataFrame:
+        if (table, cols) not in groupings:
+            groupings[(table, cols)] = tables[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        return groupings[(table, cols)]
+
     for chk in checks:
         df = tables.get(chk.table)
         if isinstance(chk, UniqueCheck):
-            failures = check_unique(df, chk.column).agg(F.count(F.lit(1)).alias("failures"))
+            counts = counted(chk.table, (chk.column,))
+            repeated = counts.where(F.col(chk.column).isNotNull() & (F.col("n") > 1))
+            failures = repeated.agg(F.count(F.lit(1)).alias("failures"))
         elif isinstance(chk, AcceptedValuesCheck):
             failures = check_accepted_values(df, chk.column, chk.values).agg(F.count(F.lit(1)).alias("failures"))
         elif isinstance(chk, GrainCheck):
-            counts = df.groupBy(*chk.keys).agg(F.count(F.lit(1)).alias("n"))
+            counts = counted(chk.table, tuple(chk.keys))
             failures = counts.agg(F.when(F.max("n") > 1, 1).otherwise(0).alias("failures"))
         else:
             continue

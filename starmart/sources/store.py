@@ -223,10 +223,16 @@ class TableStore:
         present = F.col(keys[0]).isNotNull()
         for k in keys[1:]:
             present = present & F.col(k).isNotNull()
-        batch_keys = batch.select(*keys).where(present).distinct()
-        holding = target.select(*keys, value(target).alias("__v")).join(batch_keys, keys, "left_semi").select("__v")
-        arriving = batch.select(value(batch).alias("__v"))
-        touched = {r[0] for r in holding.unionByName(arriving).distinct().collect()}
+        arriving = {r[0] for r in batch.select(value(batch).alias("__v")).distinct().collect()}
+        stored = {_folder_key_value(k) for k in record["parts"]}
+        if {_value_key(v) for v in arriving} >= set(record["parts"]):
+            # The batch reaches every stored value, so every folder is rewritten
+            # and there is no need to look up where its keys are stored.
+            touched = arriving | stored
+        else:
+            batch_keys = batch.select(*keys).where(present).distinct()
+            holding = target.select(*keys, value(target).alias("__v")).join(batch_keys, keys, "left_semi")
+            touched = arriving | {r[0] for r in holding.select("__v").distinct().collect()}
         affected = self.read(layer, name, values=list(touched))
         rows = upsert_by_key(affected, batch, keys)
         carry = {k: rel for k, rel in record["parts"].items() if k not in {_value_key(v) for v in touched}}
@@ -249,6 +255,10 @@ def _value_key(v) -> str:
     return "null" if v is None else str(int(v))
 
 
+def _folder_key_value(key: str):
+    return None if key == "null" else int(key)
+
+
 def _folder_value(folder: str):
     text = folder.split("=", 1)[1]
     return None if text == "__HIVE_DEFAULT_PARTITION__" else int(text)

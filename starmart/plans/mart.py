@@ -137,7 +137,7 @@ def refresh(
     store: TableStore,
     loaded_at=DEFAULT_LOAD_TIME,
     calendar: tuple[dt.date, dt.date] = (DEFAULT_START, DEFAULT_END),
-    max_parallel_steps: int = 4,
+    max_parallel_steps: int = 8,
 ) -> Mart:
     """Load one delivery into the warehouse (first load or repeat load).
 

@@ -81,6 +81,15 @@ def sale_month(df: DataFrame):
     return F.floor(df["bought_date_key"] / 100).cast("int")
 
 
+def stored_watermark(store: TableStore, layer: str, name: str):
+    """The newest load time of a stored table: from its commit record when
+    the writer recorded it, else by scanning the table's stamps."""
+    if not store.exists(layer, name):
+        return None
+    recorded = store.commit_record(layer, name).get("meta", {}).get("high_watermark")
+    return recorded if recorded is not None else high_watermark(store.read(layer, name))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table that arrives in fewer splits than the cluster has
     cores, so that landing and every later step use all cores.  Inputs of
@@ -159,13 +168,18 @@ def refresh(
 
     def stage_sales(name: str, raw_name: str, conform) -> None:
         target = store.read_or_none("staging", name)
-        fresh = newer_than(load.table(raw_name), high_watermark(target))
+        fresh = newer_than(load.table(raw_name), stored_watermark(store, "staging", name))
         batch = conform(fresh)
         if target is not None:
             guard_schema(name, target, batch)
             if batch.isEmpty():
                 return
-        store.upsert_by_value("staging", name, batch, STAGED_SALES_KEYS[name], sale_month)
+        # Every staged row of this load carries its load time, so that time is
+        # the table's new high-water mark; keeping it in the commit record
+        # spares the next load a scan of the whole table.
+        store.upsert_by_value(
+            "staging", name, batch, STAGED_SALES_KEYS[name], sale_month, meta={"high_watermark": _load_id(loaded_at)}
+        )
 
     def dims():
         return load.table("dim_product"), load.table("dim_channel"), load.table("dim_sales_agent")

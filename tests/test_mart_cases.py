@@ -144,3 +144,13 @@ def test_key_violations_are_reported_for_a_refused_dimension(spark, small_dir):
     src = delivery(spark, small_dir, direct=[direct_sale(0)], customers=twice)
     rows = [tuple(r) for r in dimension_key_violations(candidate_dimensions(src)).collect()]
     assert len(rows) == 1 and rows[0][0] == "dim_customer" and rows[0][2] == 2
+
+
+def test_watermark_is_recorded_with_the_staged_table(spark, small_dir, scratch):
+    from starmart.plans.mart import stored_watermark
+
+    src = delivery(spark, small_dir, direct=[direct_sale(0)])
+    mart, store = load(spark, scratch, src)
+    assert stored_watermark(store, "staging", "staging_direct_sales") == LOAD1
+    scanned = mart.table("staging_direct_sales").agg(F.max("loaded_timestamp")).first()[0]
+    assert scanned.strftime("%Y-%m-%d %H:%M:%S") == LOAD1

@@ -38,6 +38,7 @@ def dim_geography(raw_geography: DataFrame) -> DataFrame:
 
 
 def dim_channel(staged_channels: DataFrame) -> DataFrame:
+    """Channels keyed by their id; a repeated id is refused at publish."""
     return enforce_contract(staged_channels, DIM_CHANNEL, "dim_channel")
 
 
@@ -53,6 +54,7 @@ def dim_sales_agent(staged_resellers: DataFrame) -> DataFrame:
 
 
 def dim_product(staged_products: DataFrame) -> DataFrame:
+    """Products with hashed keys, their city's geography and catalogue price."""
     df = staged_products.select(
         "product_key",
         "product_name",
@@ -64,6 +66,7 @@ def dim_product(staged_products: DataFrame) -> DataFrame:
 
 
 def dim_customer(staged_customers: DataFrame) -> DataFrame:
+    """Direct and reseller customers in contract order."""
     return enforce_contract(staged_customers.select(*DIM_CUSTOMER.fieldNames()), DIM_CUSTOMER, "dim_customer")
 
 

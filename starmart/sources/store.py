@@ -99,7 +99,7 @@ class TableStore:
             return self.spark.read.schema(schema).parquet(f"{base}/{rec['data']}")
         parts = rec["parts"]
         wanted = parts.values() if values is None else [parts[_value_key(v)] for v in values if _value_key(v) in parts]
-        paths = [f"{base}/{rel}" for rel in wanted]
+        paths = [_resolve(base, rel) for rel in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -186,7 +186,7 @@ class TableStore:
                 parts[_value_key(_folder_value(folder))] = f"{data}/{folder}"
         record = {"version": seq, "data": data, "schema": schema.json(), "parts": parts, "meta": dict(meta or {})}
         if validate is not None:
-            paths = [f"{base}/{rel}" for rel in parts.values()]
+            paths = [_resolve(base, rel) for rel in parts.values()]
             validate(self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema))
         self.fs.write_text_atomic(f"{self._commit_dir(layer, name)}/{seq:08d}.json", json.dumps(record))
         if self.on_publish is not None:
@@ -238,6 +238,22 @@ class TableStore:
         carry = {k: rel for k, rel in record["parts"].items() if k not in {_value_key(v) for v in touched}}
         return self.publish_by_value(layer, name, rows, value(rows), carry=carry, meta=meta)
 
+    def clone(self, layer: str, name: str, source: "TableStore") -> DataFrame:
+        """Make ``layer.name`` of this store a copy of the same table in
+        ``source`` without copying data: the new commit record names the
+        source's folders.  Later upserts here write new folders here and never
+        touch the source.  Only tables filed by value can be cloned."""
+        rec = source.commit_record(layer, name)
+        if "parts" not in rec:
+            raise ValueError(f"{layer}.{name} is not filed by value")
+        base = source.table_dir(layer, name)
+        parts = {k: _resolve(base, rel) for k, rel in rec["parts"].items()}
+        versions = self.versions(layer, name)
+        seq = (versions[-1] + 1) if versions else 1
+        record = {"version": seq, "data": None, "schema": rec["schema"], "parts": parts, "meta": dict(rec.get("meta", {}))}
+        self.fs.write_text_atomic(f"{self._commit_dir(layer, name)}/{seq:08d}.json", json.dumps(record))
+        return self.read(layer, name)
+
     # -- load journal ----------------------------------------------------
     def _journal(self, load_id: str) -> str:
         safe = "".join(ch if ch.isalnum() else "_" for ch in load_id)
@@ -251,6 +267,12 @@ class TableStore:
             self.fs.write_text_atomic(self._journal(load_id), json.dumps(details or {}))
 
 
+def _resolve(base: str, folder: str) -> str:
+    """A folder of a commit record: relative to the table, or absolute when
+    it belongs to a cloned table."""
+    return folder if folder.startswith("/") or ":" in folder.split("/", 1)[0] else f"{base}/{folder}"
+
+
 def _value_key(v) -> str:
     return "null" if v is None else str(int(v))
 

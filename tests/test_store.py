@@ -104,3 +104,15 @@ def test_upsert_by_value_with_empty_batch_keeps_rows(spark, scratch):
     store.upsert_by_value("core", "f", df, ["k"], month)
     out = store.upsert_by_value("core", "f", df.where("false"), ["k"], month)
     assert [tuple(r) for r in out.collect()] == [("a", 20200105)]
+
+
+def test_clone_shares_folders_and_diverges_on_write(spark, scratch):
+    source = TableStore(spark, f"{scratch}/a")
+    df = spark.createDataFrame([("a", 20200105), ("b", 20200210)], "k string, d int")
+    source.upsert_by_value("core", "f", df, ["k"], month)
+    copy = TableStore(spark, f"{scratch}/b")
+    assert sorted(map(tuple, copy.clone("core", "f", source).collect())) == [("a", 20200105), ("b", 20200210)]
+    copy.upsert_by_value("core", "f", spark.createDataFrame([("a", 20200106)], "k string, d int"), ["k"], month)
+    assert sorted(map(tuple, copy.read("core", "f").collect())) == [("a", 20200106), ("b", 20200210)]
+    assert sorted(map(tuple, source.read("core", "f").collect())) == [("a", 20200105), ("b", 20200210)]
+    assert copy.commit_record("core", "f")["parts"]["202002"] == f"{source.table_dir('core', 'f')}/{source.commit_record('core', 'f')['parts']['202002']}"

@@ -10,6 +10,12 @@ half written, and reading a table while its next version is written is safe.
 A write that stops before its commit leaves an unreferenced data folder that
 no reader looks at; a rerun takes a new folder.  The store assumes one writer
 per table at a time.
+
+Tables can also be filed by an integer value such as the sale month: the
+commit record then names one folder per value, and a new version may carry
+folders of earlier versions (or, for a clone, of another store's table) over
+unchanged, so an upsert rewrites only the values it touches.  Nothing is ever
+deleted, so folders named by any commit record stay readable.
 """
 
 from __future__ import annotations

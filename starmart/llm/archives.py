@@ -25,6 +25,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.rows import with_package
+
 #: Header fields of ARC records by version of the format.
 ARC_FIELDS = {
     "1": ["url", "ip", "date", "type", "length"],
@@ -195,7 +197,7 @@ def convert_archives(spark: SparkSession, source: str, target: str, document_fie
     last, then date, archive and position decide.  A payload may be empty and
     archives may repeat records.  Returns ``archive`` and ``records`` written.
     """
-    index = archive_paths(spark, source, ".arc.gz").mapInArrow(_index(document_field), INDEX).checkpoint()
+    index = with_package(archive_paths(spark, source, ".arc.gz")).mapInArrow(_index(document_field), INDEX).checkpoint()
     number = F.expr("try_cast(document AS bigint)")
     order = F.struct(number.isNull(), number, "date", "archive", "number", "id", "url")
     long_enough = F.col("payload_bytes") >= least_bytes
@@ -238,7 +240,7 @@ def read_archives(spark: SparkSession, folder: str, document_field: str) -> Data
     Length and digest are those of the full payload, also for revisits, and
     ``refers_to`` is the document number of the response that one repeats.
     """
-    records = archive_paths(spark, folder, ".warc.gz").mapInArrow(_records(document_field), RECORDS).checkpoint()
+    records = with_package(archive_paths(spark, folder, ".warc.gz")).mapInArrow(_records(document_field), RECORDS).checkpoint()
     named = records.where("type = 'response'").select(F.col("id").alias("refers_to_id"), F.col("document").alias("refers_to"))
     referred = records.where("type = 'revisit'").join(named, "refers_to_id", "left")
     plain = records.where("type = 'response'").withColumn("refers_to", F.lit(None).cast("string"))

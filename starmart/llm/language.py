@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starmart.llm.rows import TEXTS_AT_ONCE, map_texts
+from starmart.llm.rows import TEXTS_AT_ONCE, map_texts, with_package
 
 UNKNOWN = "und"
 FEATURES = 1 << 16
@@ -61,7 +61,7 @@ def fit(labelled: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int64()), pa.array(own[found])], names=["lang", "trigram", "n"])
 
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sums = known.mapInArrow(count, "lang string, trigram long, n long").groupBy("lang", "trigram").sum("n").toArrow()
+    sums = with_package(known).mapInArrow(count, "lang string, trigram long, n long").groupBy("lang", "trigram").sum("n").toArrow()
     languages = sorted(set(sums.column(0).to_pylist()))
     counts = np.full((FEATURES, len(languages)), SMOOTHING)
     order = {lang: i for i, lang in enumerate(languages)}

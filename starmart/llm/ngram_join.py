@@ -20,10 +20,10 @@ from math import ceil, comb, floor
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import ROW_KEY, TEXTS_AT_ONCE, bitmap_of, flag_possible, keep_rows, stored, with_row_key
+from starmart.llm.rows import ROW_KEY, TEXTS_AT_ONCE, bitmap_of, flag_possible, keep_rows, stored, with_package, with_row_key
 from starmart.operators.graph import connected_components
 
 #: Sets up to this size may list subsets.
@@ -110,6 +110,24 @@ class Similarity:
                 keys.append(mixed((label + empty) * MIX))
         return np.concatenate(keys)
 
+    def sketch(self, members: np.ndarray) -> np.ndarray:
+        """One byte for each of 2^n parts, the sum of its members' hashes.
+
+        Sets with d differences have at most d different bytes, also after
+        neighbouring bytes are added up to compare sketches of two lengths.
+        """
+        parts = 1 << max(0, len(members).bit_length() - 2)
+        place = ((members >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype("i8")
+        starts = np.flatnonzero(np.diff(place, prepend=-1))
+        sums = np.zeros(parts, "u1")
+        sums[place[starts]] = np.add.reduceat(mixed(members), starts).astype("u1")
+        return sums
+
+    def most_differences(self, sizes: np.ndarray, size: int) -> np.ndarray:
+        """Members that similar sets of these sizes do not share, at most."""
+        over, under = self.least.denominator - self.least.numerator, self.least.denominator + self.least.numerator
+        return (sizes + size) * over // under
+
     def subset_keys(self, members: np.ndarray) -> np.ndarray:
         """A key for each subset that a small set lists."""
         spread = mixed(members)
@@ -142,8 +160,8 @@ def _lists(arrays: list[np.ndarray | None]) -> pa.Array:
 def describe(rows: DataFrame, width: int, similar: Similarity) -> DataFrame:
     """For each row its key, number of n-grams and ``node``, a hash of the set.
 
-    ``parts`` holds the set's part keys and ``members`` a small set itself,
-    once per task for each set, so copies cost little.
+    ``sketch`` and ``parts`` (part keys) come once per task for each set, so
+    copies cost little, and so does ``members``, a small set itself.
     """
 
     def work(batches):
@@ -151,7 +169,7 @@ def describe(rows: DataFrame, width: int, similar: Similarity) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                sizes, nodes, keys, small = [], [], [], []
+                sizes, nodes, sketches, keys, small = [], [], [], [], []
                 for text in part.column(2).to_pylist():
                     members = shingles(text, width)
                     node = xxhash.xxh64_intdigest(members.tobytes())
@@ -159,12 +177,14 @@ def describe(rows: DataFrame, width: int, similar: Similarity) -> DataFrame:
                     seen.add(node)
                     sizes.append(len(members))
                     nodes.append(node)
+                    sketches.append(similar.sketch(members).tobytes() if fresh else None)
                     keys.append(similar.part_keys(members) if fresh else None)
                     small.append(members if fresh and len(members) <= SMALL_MOST else None)
-                columns = [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(_longs(np.array(nodes, "u8"))), _lists(keys), _lists(small)]
-                yield pa.RecordBatch.from_arrays(columns, names=["row_file", "row_index", "n_shingles", "node", "parts", "members"])
+                columns = [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(_longs(np.array(nodes, "u8")))]
+                columns += [pa.array(sketches, pa.binary()), _lists(keys), _lists(small)]
+                yield pa.RecordBatch.from_arrays(columns, names=["row_file", "row_index", "n_shingles", "node", "sketch", "parts", "members"])
 
-    return rows.mapInArrow(work, "row_file long, row_index long, n_shingles long, node long, parts array<long>, members array<long>")
+    return with_package(rows).mapInArrow(work, "row_file long, row_index long, n_shingles long, node long, sketch binary, parts array<long>, members array<long>")
 
 
 def _subsets(similar: Similarity):
@@ -178,27 +198,70 @@ def _subsets(similar: Similarity):
     return work
 
 
+def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Tables of the rows with equal first ``keys`` columns, from sorted rows."""
+    held, key = [], None
+    for batch in batches:
+        columns = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)])
+        cuts = [0, *(np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if b > a:
+                now = tuple(columns[:, a])
+                if held and now != key:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                key = now
+                held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def likely_groups(sizes: np.ndarray, sketches: list[bytes], similar: Similarity) -> np.ndarray:
+    """For each set of a list the first set that it may be linked to by a
+    chain of pairs that their sketches do not rule out."""
+    parts = min(map(len, sketches))
+    bytes_ = np.stack([np.frombuffer(x, "u1").reshape(parts, -1).sum(axis=1, dtype="u1") for x in sketches])
+    root = np.full(len(sizes), -1)
+    for i in range(len(sizes)):
+        if root[i] >= 0:
+            continue
+        root[i], ahead = i, [i]
+        while ahead and len(rest := np.flatnonzero(root < 0)):
+            one = ahead.pop()
+            differ = (bytes_[rest] != bytes_[one]).sum(axis=1)
+            near = rest[differ <= similar.most_differences(sizes[rest], sizes[one])]
+            root[near] = i
+            ahead += near.tolist()
+    return root
+
+
+def _scan_lists(similar: Similarity):
+    def work(batches):
+        for group in _runs(batches, 1):
+            nodes = group.column("node").to_numpy()
+            root = likely_groups(group.column("size").to_numpy(), group.column("sketch").to_pylist(), similar)
+            joined = np.flatnonzero(root != np.arange(len(root)))
+            if len(joined):
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[joined]), pa.array(nodes[root[joined]])], names=["node", "lead"])
+
+    return work
+
+
 def family_edges(described: DataFrame, similar: Similarity) -> DataFrame:
-    """(``node``, ``lead``): every set on a list with the first set on it."""
+    """(``node``, ``lead``) edges that connect all sets that may be similar."""
     counts = described.where("size(members) > 0").groupBy("n_shingles").count().collect()  # at most SMALL_MOST rows
     bound = similar.boundary({r[0]: r[1] for r in counts})
     large = described.where(F.col("n_shingles") >= ceil(similar.least * (bound + 1))).select("node", F.explode("parts").alias("key"))
     small = described.where((F.size("members") > 0) & (F.col("n_shingles") <= bound)).select("node", "members")
-    small = small.mapInArrow(_subsets(similar), "node long, keys array<long>").select("node", F.explode("keys").alias("key"))
-    lists = large.union(small).repartition("key")
-    shared = lists.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
-    return lists.join(shared.hint("shuffle_hash"), "key").where("node <> lead").select("node", "lead").distinct()
-
-
-def _sets(width: int):
-    def work(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                sets = [shingles(text, width).tobytes() for text in part.column(2).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(sets, pa.binary())], names=["family", "node", "members"])
+    small = with_package(small).mapInArrow(_subsets(similar), "node long, keys array<long>").select("node", F.explode("keys").alias("key"))
 
-    return work
+    # Most lists name one set.  A window finds the others in a single shuffle.
+    same_key = Window.partitionBy("key")
+    lists = large.union(small).select("key", "node", F.min("node").over(same_key).alias("low"), F.max("node").over(same_key).alias("high"))
+    named = lists.where("low < high").select("key", "node").distinct()
+    sketches = described.where("sketch is not null").select("node", F.col("n_shingles").alias("size"), "sketch").dropDuplicates(["node"])
+    sorted_lists = named.join(sketches, "node").select("key", "node", "size", "sketch").repartition("key").sortWithinPartitions("key")
+    return with_package(sorted_lists).mapInArrow(_scan_lists(similar), "node long, lead long").distinct()
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -250,29 +313,11 @@ def compare(nodes: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right:
     return smallest[root], linked.sum(axis=1)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Tables of the rows with equal first ``keys`` columns, from sorted rows."""
-    held, key = [], None
-    for batch in batches:
-        columns = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)])
-        cuts = [0, *(np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if b > a:
-                now = tuple(columns[:, a])
-                if held and now != key:
-                    yield pa.Table.from_batches(held)
-                    held = []
-                key = now
-                held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _links(least: Fraction):
+def _links(width: int, least: Fraction):
     def work(batches):
         for group in _runs(batches, 3):
             nodes = group.column("node").to_numpy()
-            sets = [np.frombuffer(x, "u8") for x in group.column("members").to_pylist()]
+            sets = [shingles(text, width) for text in group.column("text").to_pylist()]
             low, high, tile = (group.column(x).to_numpy() for x in ("low", "high", "tile"))
             lead, links = compare(nodes, sets, np.flatnonzero(tile == low), np.flatnonzero(tile == high), least)
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(lead), pa.array(links)], names=["node", "lead", "links"])
@@ -305,19 +350,18 @@ def similar_documents(docs: DataFrame, width: int = 5, least: float | str = "0.8
     members = stored(members.select("family", "node", "first.*"), "members")
     texts = flag_possible(rows.select(*ROW_KEY, text.alias("text")), bitmap_of(members, *ROW_KEY), *ROW_KEY).where("possible")
     texts = texts.join(members, ROW_KEY).select("family", "node", "text")
-    sets = texts.mapInArrow(_sets(width), "family long, node long, members binary")
 
     # A family of n tiles has a task for each pair of tiles.
     tiles = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("n_tiles"))
-    dealt = sets.join(tiles, "family").withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
+    dealt = texts.join(tiles, "family").withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
     dealt = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tiles") - 1)).alias("other"))
-    dealt = dealt.select("family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "node", "members")
+    dealt = dealt.select("family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "node", "text")
     dealt = dealt.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
-    linked = stored(dealt.mapInArrow(_links(similar.least), "node long, lead long, links long"), "links")
+    linked = stored(with_package(dealt).mapInArrow(_links(width, similar.least), "node long, lead long, links long"), "links")
 
     groups = _components(linked.where("node <> lead").select("node", "lead"))
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    placed = described.drop("parts", "members").join(links, "node", "left").join(groups, "node", "left").join(ids, ROW_KEY)
+    placed = described.drop("sketch", "parts", "members").join(links, "node", "left").join(groups, "node", "left").join(ids, ROW_KEY)
     own = F.when(F.col("n_shingles") == 0, F.xxhash64(*ROW_KEY)).otherwise(F.coalesce("family", "node"))
     placed = stored(placed.withColumn("component", own), "components")
     smallest = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))

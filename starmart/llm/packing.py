@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import map_texts, stored
+from starmart.llm.rows import map_texts, stored, with_package
 from starmart.llm.vocabulary import text_tokens
 
 #: Pieces that one task packs.  Each pack leaves about one sequence part full.
@@ -101,4 +101,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     dealt = pieces.select("*", F.pmod(place, F.lit(shards)).alias("shard"))
     kinds = {f.name: f.dataType.simpleString() for f in pieces.schema}
     result = ", ".join(f"{name} {kind}" for name, kind in kinds.items()) + ", sequence_id long, offset long"
-    return dealt.groupBy("shard").applyInArrow(_pack_shards(capacity), result)
+    return with_package(dealt).groupBy("shard").applyInArrow(_pack_shards(capacity), result)

@@ -3,8 +3,12 @@ and a bitmap that keeps rows which cannot match out of a shuffle."""
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -24,6 +28,20 @@ BITMAP_BITS = 1 << 24  # 2 MB, whatever the number of keys
 TEXTS_AT_ONCE = 256
 
 
+@lru_cache(maxsize=1)
+def _send_package(application: str) -> None:
+    package = Path(__file__).parents[1]
+    name = f"{tempfile.mkdtemp(prefix='run-')}/{package.name}"
+    SparkSession.active().sparkContext.addPyFile(shutil.make_archive(name, "zip", package.parent, package.name))
+
+
+def with_package(df: DataFrame) -> DataFrame:
+    """``df``, once its executors have this package: they need not have it
+    installed to run the operators' Python functions."""
+    _send_package(df.sparkSession.sparkContext.applicationId)
+    return df
+
+
 def folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the cluster's shared folder."""
     return f"{shared_root(spark)}/starmart/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -110,4 +128,4 @@ def map_texts(docs: DataFrame, function: Callable[[str], tuple], result: str, co
                 kept = [part.column(i).cast(out.field(i).type) for i in range(len(columns))]
                 yield pa.RecordBatch.from_arrays([*kept, *made], schema=out)
 
-    return wanted.mapInArrow(work, schema)
+    return with_package(wanted).mapInArrow(work, schema)

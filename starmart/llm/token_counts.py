@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import ROW_KEY, SPACES, TEXTS_AT_ONCE, stored, with_row_key
+from starmart.llm.rows import ROW_KEY, SPACES, TEXTS_AT_ONCE, stored, with_package, with_row_key
 from starmart.llm.vocabulary import text_tokens
 from starmart.sources.fs import FileSystem
 
@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     first = F.min(F.struct(*ROW_KEY)).alias("first")
     missing = seen.groupBy("digest").agg(first).join(known, "digest", "left_anti").select("digest", "first.*")
     texts = rows.select(*ROW_KEY, text.alias("text")).join(missing.hint("shuffle_hash"), ROW_KEY).select("digest", "text")
-    counted = texts.mapInArrow(_encode(tokenizer), "digest binary, n_tokens long")
+    counted = with_package(texts).mapInArrow(_encode(tokenizer), "digest binary, n_tokens long")
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
 
     counts = spark.read.schema(CACHE).parquet(cache).where(F.col("tokenizer") == version)

@@ -255,10 +255,12 @@ def family_edges(described: DataFrame, similar: Similarity) -> DataFrame:
     small = described.where((F.size("members") > 0) & (F.col("n_shingles") <= bound)).select("node", "members")
     small = with_package(small).mapInArrow(_subsets(similar), "node long, keys array<long>").select("node", F.explode("keys").alias("key"))
 
-    # Most lists name one set.  A window finds the others in a single shuffle.
+    # Most lists name one set.  A window finds the others in a single shuffle
+    # and gives lists of the same sets the same key, so they are scanned once.
     same_key = Window.partitionBy("key")
-    lists = large.union(small).select("key", "node", F.min("node").over(same_key).alias("low"), F.max("node").over(same_key).alias("high"))
-    named = lists.where("low < high").select("key", "node").distinct()
+    lists = large.union(small).withColumns({"low": F.min("node").over(same_key), "high": F.max("node").over(same_key)})
+    lists = lists.withColumns({"n": F.count("node").over(same_key), "all": F.bit_xor(F.xxhash64("node")).over(same_key)})
+    named = lists.where("low < high").select(F.xxhash64("low", "high", "n", "all").alias("key"), "node").distinct()
     sketches = described.where("sketch is not null").select("node", F.col("n_shingles").alias("size"), "sketch").dropDuplicates(["node"])
     sorted_lists = named.join(sketches, "node").select("key", "node", "size", "sketch").repartition("key").sortWithinPartitions("key")
     return with_package(sorted_lists).mapInArrow(_scan_lists(similar), "node long, lead long").distinct()

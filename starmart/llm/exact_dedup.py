@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import ROW_KEY, SPACES, bitmap_of, flag_possible, keep_rows, stored, with_row_key
+from starmart.llm.rows import ROW_KEY, SPACES, bitmap_of, flag_possible, in_files, keep_rows, stored, with_row_key
 
 PREFIX = 64  # code points
 
@@ -52,4 +52,5 @@ def exact_duplicates(docs: DataFrame, **carried) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, columns unchanged."""
+    docs = in_files(docs)
     return keep_rows(docs, exact_duplicates(docs).where("kept"))

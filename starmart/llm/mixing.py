@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import ROW_KEY, WORD, stored, with_row_key
+from starmart.llm.rows import ROW_KEY, WORD, in_files, stored, with_row_key
 
 BLOCK_WORDS = 1024
 MOST_REPEATS = 2  # a source is read at most so often
@@ -90,17 +90,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     ``pieces`` is the mix: ``place``, row key, ``first_word`` and ``words`` for
     each stretch of a document in a slot.
 
-    The shuffle depends on ``seed`` and the ids alone.  Null texts have no
+    The shuffle depends on ``seed``, ids and texts alone.  Null texts have no
     words and are never taken, documents without a source form one of their
     own, repeated rows are separate documents, and other columns play no part.
     """
     size = F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(with_row_key(docs).select(*ROW_KEY, "doc.doc_id", "doc.source", size.alias("size")), "sizes")
+    sized = stored(with_row_key(docs).select(*ROW_KEY, "doc.doc_id", "doc.source", size.alias("size"), F.xxhash64("doc.text").alias("content")), "sizes")
     targets = stored(source_targets(sized, weights, share), "targets")
     sized = sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).drop("source")
 
     # Running sums in two steps, so that a large source has many tasks.
-    drawn = sized.where("size > 0").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    drawn = sized.where("size > 0").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "content"))
     drawn = drawn.withColumn("bucket", F.pmod("draw", F.ceil(F.col("n_rows") / SUMMED_AT_ONCE)))
     totals = drawn.groupBy("source_no", "bucket").agg(F.sum("size").alias("words"))
     totals = totals.withColumn("before", F.sum("words").over(Window.partitionBy("source_no").orderBy("bucket")) - F.col("words"))
@@ -129,6 +129,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Documents stay whole: each appears as often as its taken words, rounded,
     fill it, so at most one document a source is rounded.
     """
+    docs = in_files(docs)
     taken = words_taken(*mix_sources(docs, **options))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     chosen = taken.where("taken > 0").select(*ROW_KEY, times.alias("times")).where("times > 0")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import ROW_KEY, TEXTS_AT_ONCE, bitmap_of, flag_possible, keep_rows, stored, with_package, with_row_key
+from starmart.llm.rows import ROW_KEY, TEXTS_AT_ONCE, bitmap_of, flag_possible, in_files, keep_rows, stored, with_package, with_row_key
 from starmart.operators.graph import connected_components
 
 #: Sets up to this size may list subsets.
@@ -386,6 +386,7 @@ def drop_similar(docs: DataFrame, width: int = 5, least: float | str = "0.8") ->
     The document with the smallest ``doc_id`` stays (null last), then the one
     stored first.  Documents without a word all stay.
     """
+    docs = in_files(docs)
     found = similar_documents(docs, width, least)
     order = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY)).alias("best")
     return keep_rows(docs, found.groupBy("component").agg(order).select("best.*"))

@@ -58,17 +58,25 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_files(docs: DataFrame) -> DataFrame:
+    """``docs`` if its rows come straight from files, else stored first.
+
+    Whoever needs a row's key more than once calls this before.
+    """
+    try:
+        docs.select("_metadata.file_path")
+        return docs
+    except AnalysisException:
+        return stored(docs, "rows")
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """``docs`` as one record column ``doc`` beside its row key.
 
     The record keeps the input's columns apart from whatever an operator adds.
-    Rows that do not come straight from Parquet files are stored first.
     """
     key = [F.xxhash64("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index")]
-    try:
-        return docs.select(F.struct("*").alias("doc"), *key)
-    except AnalysisException:
-        return stored(docs, "rows").select(F.struct("*").alias("doc"), *key)
+    return in_files(docs).select(F.struct("*").alias("doc"), *key)
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:

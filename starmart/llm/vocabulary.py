@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +21,9 @@ REMEMBERED = 500_000
 LONGEST = 64
 ENCODED_AT_ONCE = 1000
 
+#: Letters up to U+00FF and at most one mark: a word whose parts are known.
+PLAIN = re.compile("([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([.,]?)")
+
 
 def tokenizer_path(name: str, directory: str | None = None) -> str:
     """The file ``name`` in ``directory``, by default that of TOKENIZER_DIR."""
@@ -46,13 +51,37 @@ class TextTokens:
         )
         self._lowers = any(x.get("type") == "Lowercase" for x in _steps(made["normalizer"], "normalizers"))
         self._special = tuple(x["content"].encode()[:2] for x in made["added_tokens"])
+        # Does it make one piece of letters and another of a mark after them?
+        pieces = [x for x, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str("ab,")]
+        self._plain_words = self.drops_spaces and self._lowers and pieces == ["ab", ","]
         self._known: dict[bytes, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _piece(self, word: str) -> bytes:
+        """Ids of letters or a mark that the tokenizer does not split."""
+        small = word.lower()
+        if not small.isascii():
+            small = self._tokenizer.pre_tokenizer.pre_tokenize_str(small)[0][0]
+        return array("I", [x.id for x in self._tokenizer.model.tokenize(small)]).tobytes()
+
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        learnt = {}
+        """Ids of words; plain ones skip the steps that would not change them."""
+        learnt: dict[bytes, bytes] = {}
+        if self._plain_words:
+            others = []
+            for word in words:
+                if not (plain := PLAIN.fullmatch(word.decode())):
+                    others.append(word)
+                    continue
+                stem = plain[1].encode()
+                ids = self._known.get(stem) or learnt.get(stem) or self._piece(plain[1])
+                learnt[stem] = learnt[word] = ids
+                if mark := plain[2].encode():
+                    learnt[mark] = learnt.get(mark) or self._piece(plain[2])
+                    learnt[word] = ids + learnt[mark]
+            words = others
         for start in range(0, len(words), ENCODED_AT_ONCE):
             part = words[start : start + ENCODED_AT_ONCE]
             made = self._tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import quality
@@ -388,14 +388,13 @@ def sample_sales_stratified(spark: SparkSession, source_dir: str, seed: int = 7)
     from starmart.operators.sampling import stratified_sample
 
     fact = stored_mart(spark, source_dir).fact()
+    # Content and copy number identify a row wherever it is stored.
+    same_row = Window.partitionBy(*fact.columns).orderBy("sales_key")
     rows = fact.select(
-        month_key_from_date_key("bought_date_key").alias("month_key"),
-        *fact.columns,
-        F.col("_metadata.file_path").alias("__file"),
-        F.col("_metadata.row_index").alias("__row"),
+        month_key_from_date_key("bought_date_key").alias("month_key"), *fact.columns, F.row_number().over(same_row).alias("__copy")
     )
     sample = stratified_sample(
-        rows, ["sales_agent_key", "month_key"], one_in=100, seed=seed, identity=[F.col("__file"), F.col("__row")]
+        rows, ["sales_agent_key", "month_key"], one_in=100, seed=seed, identity=[F.col(c) for c in (*fact.columns, "__copy")]
     )
     return sample.select("month_key", *fact.columns)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has one column ``id``; ``links`` has (``id``, ``value``) pairs,
@@ -20,11 +20,12 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     are always node ids of the same component and never grow, so this is
     safe and lets a long chain settle in logarithmically many rounds.
     Labels are checkpointed each round so the plan stays short.  Rounds stop
-    when no label changes.  Returns (``id``, ``component``).
+    when no label changes; they end, since labels only ever shrink.  Returns (``id``, ``component``).
     """
     links = links.where(F.col("value").isNotNull()).select("id", "value").distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         value_label = links.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))
         offered = links.join(value_label, "value").groupBy("id").agg(F.min("vlabel").alias("offer"))
         stepped = labels.join(offered, "id", "left").select(
@@ -38,10 +39,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         )
         changed = new.where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = new.select("id", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.select("id", F.col("label").alias("component"))
 
 

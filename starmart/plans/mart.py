@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.contracts import require_primary_key
+from starmart.operators.contracts import enforce_contract, require_primary_key
 from starmart.operators.incremental import guard_schema, high_watermark, newer_than, upsert_by_key
 from starmart.plans import core, staging
 from starmart.plans.calendar import DEFAULT_END, DEFAULT_START, dim_date
@@ -120,6 +120,10 @@ def _load_id(loaded_at) -> str:
     return loaded_at if isinstance(loaded_at, str) else loaded_at.isoformat(sep=" ")
 
 
+class DeliveryError(ValueError):
+    """A load time is used for a second, different delivery."""
+
+
 class _Load:
     def __init__(self, store: TableStore, load_id: str):
         self.store = store
@@ -128,12 +132,21 @@ class _Load:
     def done(self, step: str) -> bool:
         return self.store.load_done(f"{self.load_id}/{step}")
 
+    def begin(self, delivery: dict[str, int]) -> None:
+        """Note the delivery's rows per source; refuse another under this time."""
+        self.store.mark_load_done(f"{self.load_id}/delivery", delivery)
+        known = self.store.load_details(f"{self.load_id}/delivery")
+        if known != delivery:
+            raise DeliveryError(f"load time {self.load_id} belongs to another delivery: {known}, not {delivery}")
+
     def finish(self, step: str) -> None:
         self.store.mark_load_done(f"{self.load_id}/{step}")
 
     def publish_core(self, name: str, df: DataFrame) -> DataFrame:
-        """Publish a core table; a dimension with a null or repeated key is refused."""
-        _, keys = CORE_TABLES[name]
+        """Publish a core table; one that breaks its contract or, for a
+        dimension, has a null or repeated key is refused."""
+        contract, keys = CORE_TABLES[name]
+        df = enforce_contract(df, contract, name)
         check = (lambda written: require_primary_key(written, keys, name)) if keys else None
         return self.store.publish("core", name, df, validate=check)
 
@@ -151,9 +164,13 @@ def refresh(
     """Load one delivery into the warehouse (first load or repeat load).
 
     ``max_parallel_steps`` bounds how many independent steps run at once.
+    All sources are checked before the first write, so a refused delivery
+    changes nothing.  A load time names one delivery: another one under the
+    same time is refused, the same one again finishes what was left.
     """
     spark = store.spark
     load = _Load(store, _load_id(loaded_at))
+    load.begin({name: sources[name].count() for name in SOURCE_SCHEMAS})
     mart = Mart(store)
     if load.done("complete"):
         return mart

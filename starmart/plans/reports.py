@@ -310,4 +310,5 @@ def channel_mix_by_agent_year(fact: DataFrame, dim_date: DataFrame, dim_channel:
         F.col("sales").cast("bigint"),
         F.round("revenue_exact", 2).cast("double").alias("revenue"),
         F.round(F.col("sales") / F.sum("sales").over(w), 4).alias("sales_share"),
+        F.round(F.try_divide(F.col("revenue_exact").cast("double"), F.sum("revenue_exact").over(w).cast("double")), 4).alias("revenue_share"),
     )

@@ -1,6 +1,7 @@
 SELECT sales_agent_key, year_key, channel_name, sales,
        CAST(round(revenue, 2) AS DOUBLE) AS revenue,
-       round(sales / sum(sales) OVER (PARTITION BY sales_agent_key, year_key), 4) AS sales_share
+       round(sales / sum(sales) OVER (PARTITION BY sales_agent_key, year_key), 4) AS sales_share,
+       round(CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY sales_agent_key, year_key) AS DOUBLE), 0), 4) AS revenue_share
 FROM (
     SELECT f.sales_agent_key, d.year_key, c.channel_name, count(*) AS sales,
            sum(CAST(f.total_amount AS DECIMAL(28,10))) AS revenue

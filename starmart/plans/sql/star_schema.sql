@@ -83,8 +83,8 @@ staging_transactions AS (
            CAST(CAST(p.product_price AS DECIMAL(18,3)) AS DOUBLE), p.geography_key,
            a.commission_pct * CAST(f.total_amount AS DECIMAL(18,3)), a.commission_pct
     FROM reseller_flat_sales f
-    LEFT JOIN dim_product p ON f.product_name = p.product_name
-    LEFT JOIN dim_channel c ON f.sales_channel = c.channel_name
+    LEFT JOIN (SELECT DISTINCT ON (product_name) * FROM dim_product ORDER BY product_name, product_key) p ON f.product_name = p.product_name
+    LEFT JOIN (SELECT DISTINCT ON (channel_name) * FROM dim_channel ORDER BY channel_name, channel_key) c ON f.sales_channel = c.channel_name
     LEFT JOIN dim_sales_agent a ON f.reseller_id = a.original_reseller_id
     UNION ALL
     SELECT md5(concat_ws('-', COALESCE(CAST(n.reseller_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
@@ -95,8 +95,8 @@ staging_transactions AS (
            CAST(CAST(p.product_price AS DECIMAL(18,3)) AS DOUBLE), p.geography_key,
            a.commission_pct * CAST(n.total_amount AS DECIMAL(18,3)), a.commission_pct
     FROM reseller_nested_sales n
-    LEFT JOIN dim_product p ON n.product_name = p.product_name
-    LEFT JOIN dim_channel c ON n.sales_channel = c.channel_name
+    LEFT JOIN (SELECT DISTINCT ON (product_name) * FROM dim_product ORDER BY product_name, product_key) p ON n.product_name = p.product_name
+    LEFT JOIN (SELECT DISTINCT ON (channel_name) * FROM dim_channel ORDER BY channel_name, channel_key) c ON n.sales_channel = c.channel_name
     LEFT JOIN dim_sales_agent a ON n.reseller_id = a.original_reseller_id
 ),
 fact_sales AS (

@@ -169,14 +169,16 @@ def staging_reseller_sales(
         "loaded_timestamp",
         "created_date",
     )
+    # A name may belong to several products; a sale takes the first by key.
     sales = lookup(
         sales,
-        dim_product,
+        latest_per_key(dim_product, ["product_name"], [F.col("product_key")]),
         "product_name",
         "product_name",
         {"product_key": "product_key", "catalogue_price": "product_price", "geography_key": "geography_key"},
     )
-    sales = lookup(sales, dim_channel, "sales_channel", "channel_name", {"channel_key": "channel_key"})
+    channels = latest_per_key(dim_channel, ["channel_name"], [F.col("channel_key")])
+    sales = lookup(sales, channels, "sales_channel", "channel_name", {"channel_key": "channel_key"})
     sales = lookup(sales, dim_sales_agent, "reseller_id", "original_reseller_id", {"commissionpct": "commission_pct"})
     sales = sales.withColumn("product_price", money("catalogue_price")).withColumn(
         "commissionpaid", commission("commissionpct", "total_amount")

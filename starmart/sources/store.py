@@ -113,6 +113,10 @@ class TableStore:
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
 
+    def _streams(self, layer: str, name: str, applied: dict[str, int] | None) -> dict[str, int]:
+        before = self.commit_record(layer, name).get("streams", {}) if self.exists(layer, name) else {}
+        return before | (applied or {})
+
     # -- writes ----------------------------------------------------------
     def publish(
         self,
@@ -122,6 +126,7 @@ class TableStore:
         partition_by: list[str] | None = None,
         validate: Callable[[DataFrame], None] | None = None,
         meta: dict | None = None,
+        applied: dict[str, int] | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version of ``layer.name`` and return it read back.
 
@@ -129,8 +134,9 @@ class TableStore:
         previous version then stays current.  With ``partition_by`` each value
         gets its own folder; rows are rebalanced by the partition columns, so
         each writer holds few values and adaptive execution splits a large
-        value over as many writers as its size needs.  ``meta`` is kept in the commit record (for example the
-        last applied micro-batch of a stream).
+        value over as many writers as its size needs.  ``meta`` is kept in the
+        commit record.  So is ``applied``, the last micro-batch taken from each
+        stream, which later versions carry on.
         """
         versions = self.versions(layer, name)
         seq = (versions[-1] + 1) if versions else 1
@@ -155,6 +161,7 @@ class TableStore:
             "schema": _reorder_for_read(schema, partition_by).json(),
             "partition_by": list(partition_by or []),
             "meta": dict(meta or {}),
+            "streams": self._streams(layer, name, applied),
         }
         self.fs.write_text_atomic(f"{self._commit_dir(layer, name)}/{seq:08d}.json", json.dumps(record))
         if self.on_publish is not None:
@@ -170,6 +177,7 @@ class TableStore:
         carry: dict[str, str] | None = None,
         validate: Callable[[DataFrame], None] | None = None,
         meta: dict | None = None,
+        applied: dict[str, int] | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version, filed in one folder per distinct
         integer ``value`` (for example a sale month).
@@ -191,6 +199,7 @@ class TableStore:
             if folder.startswith(VALUE_COLUMN + "="):
                 parts[_value_key(_folder_value(folder))] = f"{data}/{folder}"
         record = {"version": seq, "data": data, "schema": schema.json(), "parts": parts, "meta": dict(meta or {})}
+        record["streams"] = self._streams(layer, name, applied)
         if validate is not None:
             paths = [_resolve(base, rel) for rel in parts.values()]
             validate(self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema))
@@ -207,6 +216,7 @@ class TableStore:
         keys: list[str],
         value,
         meta: dict | None = None,
+        applied: dict[str, int] | None = None,
     ) -> DataFrame:
         """Upsert ``batch`` on ``keys`` into a table filed by ``value`` (a
         function from a DataFrame to its integer value Column).
@@ -222,7 +232,7 @@ class TableStore:
         if not self.exists(layer, name) or "parts" not in self.commit_record(layer, name):
             target = self.read_or_none(layer, name)
             rows = upsert_by_key(target, batch, keys) if target is not None else batch
-            return self.publish_by_value(layer, name, rows, value(rows), meta=meta)
+            return self.publish_by_value(layer, name, rows, value(rows), meta=meta, applied=applied)
         record = self.commit_record(layer, name)
         target = self.read(layer, name)
         batch = batch.select(*target.columns)
@@ -242,7 +252,7 @@ class TableStore:
         affected = self.read(layer, name, values=list(touched))
         rows = upsert_by_key(affected, batch, keys)
         carry = {k: rel for k, rel in record["parts"].items() if k not in {_value_key(v) for v in touched}}
-        return self.publish_by_value(layer, name, rows, value(rows), carry=carry, meta=meta)
+        return self.publish_by_value(layer, name, rows, value(rows), carry=carry, meta=meta, applied=applied)
 
     def clone(self, layer: str, name: str, source: "TableStore") -> DataFrame:
         """Make ``layer.name`` of this store a copy of the same table in
@@ -268,6 +278,9 @@ class TableStore:
     def load_done(self, load_id: str) -> bool:
         return self.fs.exists(self._journal(load_id))
 
+    def load_details(self, load_id: str) -> dict:
+        return json.loads(self.fs.read_text(self._journal(load_id)))
+
     def mark_load_done(self, load_id: str, details: dict | None = None) -> None:
         if not self.load_done(load_id):
             self.fs.write_text_atomic(self._journal(load_id), json.dumps(details or {}))

@@ -17,6 +17,7 @@ reseller's transaction ids count from 0.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,6 @@ from starmart.sources.files import SOURCE_SCHEMAS
 CHANNELS = [("in-store", 1), ("web", 2), ("mobile app", 3)]
 # Reseller weights of in-store, web and mobile app.
 RESELLER_CHANNEL_WEIGHTS = [("in-store", 1), ("web", 3), ("mobile app", 3)]
-# The four resellers: id and commission rate.
-RESELLER_RATES = [(1001, 0.15), (1002, 0.17), (1003, 0.14), (1004, 0.16)]
 FLAT_RESELLERS = [1001, 1002]
 NESTED_RESELLERS = [1003, 1004]
 
@@ -230,12 +229,15 @@ def nested_feed(spark: SparkSession, catalogue: DataFrame, n: int = 50_000, seed
     )
 
 
-def master_data(spark: SparkSession) -> dict[str, DataFrame]:
-    """Channels, resellers and the geography of the generated cities."""
+def master_data(spark: SparkSession, seed: int = 1) -> dict[str, DataFrame]:
+    """Channels, resellers with drawn commission rates, and the geography of
+    the generated cities."""
     names = {1001: "Brovel Card Company", 1002: "Tasmar Print House", 1003: "Zenquo Postcards", 1004: "Lindor Press"}
     return {
         "channels": spark.createDataFrame(CHANNELS, SOURCE_SCHEMAS["channels"]),
-        "resellers": spark.createDataFrame([(i, names[i], r) for i, r in RESELLER_RATES], SOURCE_SCHEMAS["resellers"]),
+        "resellers": spark.createDataFrame(
+            [(i, name, random.Random(f"{seed} {i}").randint(5, 25) / 100) for i, name in names.items()], SOURCE_SCHEMAS["resellers"]
+        ),
         "geography": spark.createDataFrame(
             [(i + 1, c, COUNTRIES[i % len(COUNTRIES)], REGIONS[i % len(REGIONS)]) for i, c in enumerate(CITIES)],
             SOURCE_SCHEMAS["geography"],

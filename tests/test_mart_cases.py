@@ -154,3 +154,46 @@ def test_watermark_is_recorded_with_the_staged_table(spark, small_dir, scratch):
     assert stored_watermark(store, "staging", "staging_direct_sales") == LOAD1
     scanned = mart.table("staging_direct_sales").agg(F.max("loaded_timestamp")).first()[0]
     assert scanned.strftime("%Y-%m-%d %H:%M:%S") == LOAD1
+
+
+def test_a_repeated_product_name_does_not_multiply_sales(spark, odd_dir):
+    from starmart.jobs import fresh_store
+    from starmart.plans.mart import refresh
+    from starmart.sources.files import SALES_SOURCES, Sources
+
+    sources = Sources(spark, odd_dir)
+    fact = refresh(sources, fresh_store(spark, "names")).fact()
+    assert fact.count() == sum(sources[name].count() for name in SALES_SOURCES)
+
+
+def test_a_refused_delivery_changes_nothing(spark, small_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from starmart.jobs import fresh_store
+    from starmart.plans.mart import DEFAULT_LOAD_TIME, DeliveryError, refresh
+    from starmart.sources.files import SourceSchemaError, Sources
+
+    store, sources = fresh_store(spark, "refused"), Sources(spark, small_dir)
+    cut = sources.replace(direct_sales=sources["direct_sales"].limit(100))
+    first = refresh(cut, store, DEFAULT_LOAD_TIME).fact().count()
+    version = store.versions("core", "dim_date")
+    with pytest.raises(DeliveryError):
+        refresh(sources, store, DEFAULT_LOAD_TIME)
+    drifted = sources.replace(reseller_flat_sales=sources["reseller_flat_sales"].withColumn("note", F.lit("x")))
+    with pytest.raises(SourceSchemaError):
+        refresh(drifted, store, "2031-01-01 00:00:00")
+    assert store.versions("core", "dim_date") == version
+    assert refresh(sources, store, "2031-01-02 00:00:00").fact().count() > first
+
+
+def test_the_same_seed_draws_the_same_sample_from_another_load(spark, small_dir):
+    from starmart import jobs
+
+    draw = lambda seed: sorted(map(str, jobs.sample_sales_stratified(spark, small_dir, seed).collect()))
+    one = draw(7)
+    jobs_stored, jobs.stored_mart = jobs.stored_mart, lambda s, d: jobs.refresh(jobs.Sources(s, d), jobs.fresh_store(s, "again"))
+    try:
+        assert draw(7) == one and draw(8) != one
+    finally:
+        jobs.stored_mart = jobs_stored

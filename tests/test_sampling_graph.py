@@ -75,7 +75,7 @@ def test_components_match_union_find(spark):
     assert got == brute_components(nodes, links)
 
 
-def test_long_chain_settles_in_few_rounds(spark):
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
     from starmart.operators import graph
 
     n = 64
@@ -84,5 +84,8 @@ def test_long_chain_settles_in_few_rounds(spark):
         [(f"n{i:03d}", f"v{i}") for i in range(n - 1)] + [(f"n{i + 1:03d}", f"v{i}") for i in range(n - 1)],
         "id string, value string",
     )
-    out = graph.connected_components(nodes, links, max_rounds=12)
+    checkpoint, stored = type(nodes).checkpoint, []
+    monkeypatch.setattr(type(nodes), "checkpoint", lambda df: stored.append(df) or checkpoint(df))
+    out = graph.connected_components(nodes, links)
+    assert len(stored) <= 2 + 12  # nodes, links, and the labels of each round
     assert {r.component for r in out.collect()} == {"n000"}

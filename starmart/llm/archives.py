@@ -197,7 +197,8 @@ def convert_archives(spark: SparkSession, source: str, target: str, document_fie
     last, then date, archive and position decide.  A payload may be empty and
     archives may repeat records.  Returns ``archive`` and ``records`` written.
     """
-    index = with_package(archive_paths(spark, source, ".arc.gz")).mapInArrow(_index(document_field), INDEX).checkpoint()
+    archives = archive_paths(spark, source, ".arc.gz")
+    index = with_package(archives).mapInArrow(_index(document_field), INDEX).checkpoint()
     number = F.expr("try_cast(document AS bigint)")
     order = F.struct(number.isNull(), number, "date", "archive", "number", "id", "url")
     long_enough = F.col("payload_bytes") >= least_bytes
@@ -206,6 +207,8 @@ def convert_archives(spark: SparkSession, source: str, target: str, document_fie
     decided = index.join(first, ["payload_digest", "payload_bytes"], "left")
     other = F.col("first_id") != F.col("id")
     decided = decided.withColumns({c: F.when(other, F.col(c)) for c in ("first_id", "first_date", "first_url")})
+    # The rows are few bytes, but each archive is work for a task of its own.
+    decided = decided.repartition(max(1, archives.count()), "archive")
     return decided.groupBy("archive").applyInArrow(_convert(target), "archive string, records long")
 
 

@@ -1,9 +1,9 @@
 """Documents whose sets of word n-grams are similar: a size-aware join.
 
 Small sets list their subsets: two similar small sets share one of the size
-that their similarity demands.  Large sets are dealt into one part more than
-two similar sets can have differences, so these share a whole part; inverted
-lists of parts bring them together.  Where small ends is decided by cost.
+that their similarity demands.  Large sets are dealt into more parts than two
+similar sets can have differences, so these share a whole part; inverted lists
+of parts bring them together.  Where small ends is decided by cost.
 
 Sets on a common list form families.  Each set travels to its family once,
 where all pairs are compared exactly, in tiles of bounded size, and only a
@@ -30,8 +30,10 @@ from starmart.operators.graph import connected_components
 SMALL_MOST = 24
 #: A list of parts costs this many times a subset: its sets must be compared.
 LIST_COST = 4
-#: Parts beyond the necessary ones, so that empty parts need no list.
+#: Parts beyond the necessary ones, a few and a share of them, so that empty
+#: parts hardly ever need a list.
 SPARE = 3
+SPARE_SHARE = 32
 TILE = 1024
 COLUMNS = 4096
 
@@ -88,24 +90,30 @@ class Similarity:
 
     def parts(self, size_class: int) -> int:
         """Parts for pairs whose larger set is in this class."""
-        largest = self.bounds[size_class + 1] - 1
-        return floor((1 - self.least) / (1 + self.least) * 2 * largest) + 1 + SPARE
+        needed = int(self.most_differences(2 * (self.bounds[size_class + 1] - 1))) + 1
+        return needed + SPARE + needed // SPARE_SHARE
 
     def part_keys(self, members: np.ndarray) -> np.ndarray:
-        """A key for each part of a set, for both classes that it may meet.
+        """Keys of the parts of a set, for both classes that it may meet.
 
-        Empty parts have a key only if the set has more than ``SPARE`` of
-        them; otherwise a similar set also shares a part that is not empty.
+        Of two sets with at most d differences, the first part that both have
+        alike and not empty comes after at most d others in either set.  So a
+        set lists its first d + 1 parts.  The rare set with fewer lists its
+        empty parts too: two such sets may share nothing else.
         """
         keys = []
-        for size_class in self.classes(len(members)):
+        size, high, spread = len(members), members >> np.uint64(32), mixed(members)
+        for size_class in self.classes(size):
             count = self.parts(size_class)
-            place = ((members >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype("i8")
-            starts = np.flatnonzero(np.diff(place, prepend=-1))  # members are sorted, so parts are runs
+            place = (high * np.uint64(count) >> np.uint64(32)).astype("i8")
+            starts = np.flatnonzero(place[1:] != place[:-1]) + 1  # members are sorted, so parts are runs
+            starts = np.concatenate([[0], starts])
+            largest = min(floor(size / self.least), self.bounds[size_class + 1] - 1)
+            listed = int(self.most_differences(size + largest)) + 1
             label = np.uint64(size_class << 32)
-            sums = np.add.reduceat(mixed(members), starts)
-            keys.append(mixed(sums + (label + place[starts].astype("u8")) * MIX))
-            if count - len(starts) > SPARE:
+            sums = np.add.reduceat(spread, starts)[:listed]
+            keys.append(mixed(sums + (label + place[starts[:listed]].astype("u8")) * MIX))
+            if len(starts) < listed:
                 empty = np.setdiff1d(np.arange(count), place[starts]).astype("u8")
                 keys.append(mixed((label + empty) * MIX))
         return np.concatenate(keys)
@@ -123,10 +131,10 @@ class Similarity:
         sums[place[starts]] = np.add.reduceat(mixed(members), starts).astype("u1")
         return sums
 
-    def most_differences(self, sizes: np.ndarray, size: int) -> np.ndarray:
-        """Members that similar sets of these sizes do not share, at most."""
-        over, under = self.least.denominator - self.least.numerator, self.least.denominator + self.least.numerator
-        return (sizes + size) * over // under
+    def most_differences(self, sizes: np.ndarray | int) -> np.ndarray | int:
+        """Members that two similar sets do not share, at most, given the sum
+        of their sizes."""
+        return sizes * (self.least.denominator - self.least.numerator) // (self.least.denominator + self.least.numerator)
 
     def subset_keys(self, members: np.ndarray) -> np.ndarray:
         """A key for each subset that a small set lists."""
@@ -229,7 +237,7 @@ def likely_groups(sizes: np.ndarray, sketches: list[bytes], similar: Similarity)
         while ahead and len(rest := np.flatnonzero(root < 0)):
             one = ahead.pop()
             differ = (bytes_[rest] != bytes_[one]).sum(axis=1)
-            near = rest[differ <= similar.most_differences(sizes[rest], sizes[one])]
+            near = rest[differ <= similar.most_differences(sizes[rest] + sizes[one])]
             root[near] = i
             ahead += near.tolist()
     return root

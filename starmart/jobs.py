@@ -21,7 +21,7 @@ from starmart.plans import audits, checks, reports
 from starmart.plans.calendar import DEFAULT_START, dim_date, year_bounds_of
 from starmart.plans.mart import DEFAULT_LOAD_TIME, Mart, refresh
 from starmart.plans.raw import RAW_NAMES, land, land_nested_feed as land_nested
-from starmart.sources.files import SOURCE_SCHEMAS, Sources
+from starmart.sources.files import ARRIVAL_LOGS, SOURCE_SCHEMAS, Sources
 from starmart.sources.store import TableStore, shared_root
 
 CORE = ["dim_date", "dim_geography", "dim_channel", "dim_sales_agent", "dim_product", "dim_customer", "fact_sales"]
@@ -254,6 +254,25 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_lifetime_value(stored_mart(spark, source_dir).fact())
 
 
+def customer_geography_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, units and revenue per customer country and country on the card."""
+    mart = stored_mart(spark, source_dir)
+    return reports.customer_geography_revenue(mart.fact(), mart.table("dim_customer"), mart.table("dim_geography"))
+
+
+def late_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sales source and sale month: how long after the sale each one arrived."""
+    sources = Sources(spark, source_dir)
+    parts = []
+    for name, log in ARRIVAL_LOGS.items():
+        direct = name == "direct_sales"
+        keys = ["transaction_id"] if direct else ["reseller_id", "transaction_id"]
+        arrivals = spark.read.parquet(f"{source_dir}/{log}.parquet")
+        delays = reports.delivery_delays(sources[name], arrivals, keys, "bought_date" if direct else "created_date")
+        parts.append(delays.select(F.lit(name).alias("source"), "*"))
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and revenue per ISO weekday and channel."""
     mart = stored_mart(spark, source_dir)

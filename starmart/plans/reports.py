@@ -312,3 +312,56 @@ def channel_mix_by_agent_year(fact: DataFrame, dim_date: DataFrame, dim_channel:
         F.round(F.col("sales") / F.sum("sales").over(w), 4).alias("sales_share"),
         F.round(F.try_divide(F.col("revenue_exact").cast("double"), F.sum("revenue_exact").over(w).cast("double")), 4).alias("revenue_share"),
     )
+
+
+def customer_geography_revenue(fact: DataFrame, dim_customer: DataFrame, dim_geography: DataFrame) -> DataFrame:
+    """Rows, units and revenue per customer country and country on the card.
+
+    A country is null where the customer or the card's city is unknown.  Sales
+    are added up per customer and city first, so the customer join sees few
+    rows even of a customer who holds a large share of all sales.
+    """
+    agg = fact.groupBy("customer_key", "geography_key").agg(
+        _count().alias("sales"), F.sum("qty").cast("bigint").alias("units"), F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("revenue_exact")
+    )
+    agg = agg.join(dim_customer.select("customer_key", "customer_country"), "customer_key", "left")
+    agg = lookup(agg, dim_geography, "geography_key", "geography_key", {"card_country": "country_name"})
+    return agg.groupBy("customer_country", "card_country").agg(
+        F.sum("sales").cast("bigint").alias("sales"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.round(F.sum("revenue_exact"), 2).cast("double").alias("revenue"),
+    )
+
+
+def delivery_delays(sales: DataFrame, arrivals: DataFrame, keys: list[str], sale_date: str) -> DataFrame:
+    """Per sale month: sales, those without a logged arrival, and the mean,
+    median, 90th percentile and longest delay in days.
+
+    ``keys`` name a sale; its first date and first arrival count.  Both inputs
+    meet in one grouping, which also matches null keys.  The percentiles are
+    exact: they come from running totals over the number of sales per delay.
+    """
+    none = F.lit(None).cast("date")
+    sold = sales.select(*keys, F.to_date(sale_date).alias("sold"), none.alias("arrived"), F.lit(True).alias("is_sale"))
+    logged = arrivals.select(*keys, none.alias("sold"), F.to_date("arrived_at").alias("arrived"), F.lit(False).alias("is_sale"))
+    each = sold.union(logged).groupBy(*keys).agg(F.min("sold").alias("sold"), F.min("arrived").alias("arrived"), F.max("is_sale").alias("is_sale"))
+    counted = (
+        each.where("is_sale")
+        .groupBy(F.date_format("sold", "yyyyMM").alias("month_key"), F.date_diff("arrived", "sold").alias("delay"))
+        .agg(_count().alias("n"), F.count_if(F.col("arrived").isNull()).alias("unlogged"))
+    )
+    month = Window.partitionBy("month_key")
+    known = F.when(F.col("delay").isNotNull(), F.col("n"))
+    counted = counted.withColumns({"upto": F.sum(known).over(month.orderBy("delay")), "known": F.sum(known).over(month)})
+
+    def percentile(percent: int) -> F.Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("known") * percent, F.col("delay")))
+
+    return counted.groupBy("month_key").agg(
+        F.sum("n").alias("sales"),
+        F.sum("unlogged").alias("unlogged"),
+        (F.sum(F.col("delay") * F.col("n")) / F.sum(known)).alias("avg_days"),
+        percentile(50).alias("median_days"),
+        percentile(90).alias("p90_days"),
+        F.max("delay").alias("max_days"),
+    )

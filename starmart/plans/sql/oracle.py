@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from starmart.sources.files import SOURCE_SCHEMAS
+from starmart.sources.files import ARRIVAL_LOGS, SOURCE_SCHEMAS
 
 
-def duckdb_connection(source_dir: str, tables=tuple(SOURCE_SCHEMAS)):
+def duckdb_connection(source_dir: str, tables=(*SOURCE_SCHEMAS, *ARRIVAL_LOGS.values())):
     """A DuckDB connection with one view per source table of ``source_dir``."""
     import duckdb
 

@@ -56,6 +56,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 SALES_SOURCES = ("direct_sales", "reseller_flat_sales", "reseller_nested_sales")
 
+# When the rows of each sales source arrived: one log per source.
+ARRIVAL_LOGS = {"direct_sales": "direct_arrivals", "reseller_flat_sales": "flat_feed_arrivals", "reseller_nested_sales": "nested_feed_arrivals"}
+
 
 class SourceSchemaError(ValueError):
     """A source file does not have the expected columns and types."""
@@ -102,8 +105,9 @@ def read_source(spark: SparkSession, root: str, name: str, expected: T.StructTyp
 def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed UTF-8 lookup CSV with an explicit schema.
 
-    Leading and trailing blanks are kept (two city names end in one), and a
-    malformed row fails the read instead of becoming nulls.
+    Leading and trailing blanks are kept (two city names end in one), quoted
+    values may hold line breaks, and a malformed row or another header fails
+    the read instead of becoming nulls.
     """
     return (
         spark.read.option("header", True)
@@ -111,6 +115,9 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .schema(schema)
         .csv(path)
     )

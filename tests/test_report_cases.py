@@ -34,9 +34,10 @@ def test_revenue_by_where_customers_live_keeps_unknown_ones(spark):
 def test_forecast_is_the_mean_of_the_last_months(spark):
     sold = [("p", 20180115, 500), ("p", 20201115, 6), ("p", 20201231, 18), ("q", 20201201, -5), ("old", 20180101, 7)]
     fact = spark.createDataFrame(sold, "product_key string, bought_date_key int, qty int")
-    products = spark.createDataFrame([("p", "Pier"), ("q", "Quay")], "product_key string, product_name string")
+    products = spark.createDataFrame([("p", "Pier"), ("q", "Quay"), ("old", "Oar")], "product_key string, product_name string")
     got = rows(models.monthly_demand_forecast(fact, products, horizon=2))
-    assert got == {("p", "Pier", "202101", 2.0, 12), ("p", "Pier", "202102", 2.0, 12), ("q", "Quay", "202101", 0.0, 12), ("q", "Quay", "202102", 0.0, 12)}
+    units = {("p", "Pier"): 2.0, ("q", "Quay"): 0.0, ("old", "Oar"): 0.0}
+    assert got == {(*product, month, n, 12) for product, n in units.items() for month in ("202101", "202102")}
     assert rows(models.monthly_demand_forecast(fact.limit(0), products)) == set()
 
 

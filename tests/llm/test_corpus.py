@@ -179,6 +179,26 @@ def test_secrets_are_confirmed_by_structure():
     assert kinds("token=secret secret: password1 AKIA" + "Q" * 12) == ["assign", "access"]
 
 
+def test_secrets_in_string_literals_and_other_digits():
+    """All credentials here are made up for the test."""
+    import base64
+
+    key = der(0x30, b"\x02\x01\x00" + der(0x02, b"\x5a" * 90) + der(0x02, b"\x7b" * 90))
+    oid = lambda digits: b"\x06" + bytes([len(digits) // 2]) + bytes.fromhex(digits)
+    sealed = lambda method: der(0x30, der(0x30, oid(method) + der(0x30, b"")) + der(0x04, b"\x09" * 99))
+    locked, digest = sealed("2a864886f70d01050d"), sealed("608648016503040201")
+    lines = lambda data: re.findall(".{1,64}", base64.b64encode(data).decode())
+    block = lambda data, end, kind="PRIVATE KEY": end.join([f"-----BEGIN {kind}-----", *lines(data), f"-----END {kind}-----"])
+    found = lambda text: [(k, text[a:b]) for k, a, b in secrets.find_secrets(text)]
+    for end in ("\n", "\\n", "\\r\\n", "\\\\n", '\\n"\n  "', "\\n' +\n '"):
+        assert found(f'{{"key": "{block(key, end)}"}}') == [("private_key", block(key, end))]
+        assert found(f"see {end.join(lines(key))}{end}more text") == [("encoded_key", end.join(lines(key)))]
+    assert found(block(locked, "\n", "ENCRYPTED PRIVATE KEY")) == [("private_key", block(locked, "\n", "ENCRYPTED PRIVATE KEY"))]
+    assert found(block(digest, "\n")) == []  # the same form, but a digest
+    assert found(f"see {key.hex().upper()}.") == [("encoded_key", key.hex().upper())]
+    assert found(f"see {der(0x30, key + key).hex().upper()}.") == []  # parts of something else
+
+
 def test_license_notices_allow_bounded_changes():
     clean = "This work is licensed under a Creative Commons Attribution license"
     assert [n["label"] for n in licenses.scan_text(clean)[2]] == ["cc-notice"]

@@ -2,8 +2,8 @@
 
 Character trigrams of labelled texts give each language a distribution.  For
 one document, expectation-maximisation estimates which share of its trigrams
-each language of a set explains; a further language joins the set only if the
-likelihood gains more than the penalty for another parameter.
+each language of a set explains.  The language that gains most likelihood joins
+the set next, as long as it gains more than the penalty for another parameter.
 """
 
 from __future__ import annotations
@@ -87,14 +87,15 @@ def proportions(text: str, model: Model) -> dict[str, float]:
     counts = counts * EVIDENCE
     chances = model.chances[found]
     alone = counts @ np.log(chances)
-    order = np.argsort(-alone, kind="stable")
-    chosen, shares, best = order[:1], np.ones(1), float(alone[order[0]])
+    chosen = [int(np.argmax(alone))]
+    shares, best = np.ones(1), float(alone[chosen[0]])
     penalty = np.log(max(2.0, counts.sum()))
-    for size in range(2, len(order) + 1):
-        more, likelihood = _shares(chances[:, order[:size]], counts)
+    while others := [i for i in range(len(alone)) if i not in chosen]:
+        tried = [(*_shares(chances[:, [*chosen, i]], counts), i) for i in others]
+        more, likelihood, joins = max(tried, key=lambda x: x[1])
         if likelihood - best <= penalty:
             break
-        chosen, shares, best = order[:size], more, likelihood
+        chosen, shares, best = [*chosen, joins], more, likelihood
     return {model.languages[i]: float(s) for i, s in zip(chosen, shares, strict=True)}
 
 

@@ -208,6 +208,21 @@ def test_license_notices_allow_bounded_changes():
     assert licenses.scan_text("The MIT-License, mit license")[1] == [{"label": "mit", "first_word": 1}, {"label": "mit", "first_word": 3}]
 
 
+def test_second_language_behind_a_relative_of_the_first():
+    draw = random.Random(4)
+    word = lambda letters: "".join(draw.choice(letters) for _ in range(5))
+    main, other = [word("abcdefgh") for _ in range(40)], [word("efghijkl") for _ in range(40)]
+    words = {"main": main, "other": other, "relative": main[:30] + [word("abcdefgh") for _ in range(10)]}
+    text = lambda lang, n: " ".join(draw.choice(words[lang]) for _ in range(n))
+    counts = np.full((language.FEATURES, 3), language.SMOOTHING)
+    for i, lang in enumerate(words):
+        found, times = language.trigrams(text(lang, 3000))
+        counts[found, i] += times
+    model = language.Model(list(words), counts / counts.sum(axis=0))
+    mixed = language.proportions(text("main", 85) + " " + text("other", 15), model)
+    assert set(mixed) == {"main", "other"} and mixed["other"] == pytest.approx(0.15, abs=0.05)
+
+
 def test_languages_of_mixed_texts(spark):
     words = {"xx": ["lorem", "dolor", "amet", "sitor"], "yy": ["kwik", "zzrt", "qoph", "wyrk"]}
     draw = random.Random(1)

@@ -57,6 +57,18 @@ def _search():
     return automaton, patterns
 
 
+def best_matches(pattern: regex.Pattern, text: str, low: int, high: int) -> list[regex.Match]:
+    """Matches between two places of ``text``: the best one, then those before
+    and behind it."""
+    found, ahead = [], [(low, high)]
+    while ahead:
+        low, high = ahead.pop()
+        if m := pattern.search(text, low, high):
+            found.append(m)
+            ahead += [(low, m.start()), (m.end(), high)]
+    return found
+
+
 def find_notices(text: str) -> list[tuple[str, int, int, int]]:
     """(label, start, end, changes) of notices in normalised ``text``."""
     automaton, patterns = _search()
@@ -74,7 +86,7 @@ def find_notices(text: str) -> list[tuple[str, int, int, int]]:
     found = []
     for n, own in windows.items():
         for low, high in own:
-            found += [(NOTICES[n][1], low + m.start(), low + m.end(), sum(m.fuzzy_counts)) for m in patterns[n].finditer(text[low:high])]
+            found += [(NOTICES[n][1], m.start(), m.end(), sum(m.fuzzy_counts)) for m in best_matches(patterns[n], text, low, high)]
     return found
 
 

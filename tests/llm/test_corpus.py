@@ -208,6 +208,13 @@ def test_license_notices_allow_bounded_changes():
     assert licenses.scan_text("The MIT-License, mit license")[1] == [{"label": "mit", "first_word": 1}, {"label": "mit", "first_word": 3}]
 
 
+def test_changed_notice_before_a_better_copy():
+    exact, changed = "released under the MIT license", "released undr the MIT licence"
+    spans = lambda text: [(n["first_word"], n["changes"]) for n in licenses.scan_text(text)[2]]
+    assert spans(f"{changed} {exact}") == [(0, 2), (5, 0)]
+    assert spans(f"{changed} {exact} {changed} {changed} {exact}") == [(0, 2), (5, 0), (10, 2), (15, 2), (20, 0)]
+
+
 def test_second_language_behind_a_relative_of_the_first():
     draw = random.Random(4)
     word = lambda letters: "".join(draw.choice(letters) for _ in range(5))

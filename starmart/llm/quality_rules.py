@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.rows import SPACES, WORD
 
-#: Common words of English, German, French and Spanish.
+#: Common words of the languages below, in lower case.
 STOP_WORDS = """
 the of and to in is that it for was with as on are be this by at or from
 der die das und ist in den von zu mit sich auf für nicht ein eine im des dem
@@ -17,6 +17,9 @@ le la les de des et en un une du est que qui dans pour au pas sur plus
 el los las y en que del se por con para su al lo como más una no es
 """.split()
 
+#: Labels of English, German, French and Spanish, with or without a region.
+LISTED = r"^(?i)(en|de|fr|es)([-_]|$)"
+
 WINDOW = 8  # words that count as a repeated passage
 
 
@@ -77,12 +80,16 @@ def measure(docs: DataFrame, text: str = "text", *columns: str) -> DataFrame:
     """``columns`` and the measures that rules may use, one row per document.
 
     A null text has no words; its ratios are null and fail no rule but the
-    one on the number of words.
+    one on the number of words.  Stop words are null, too, where the language
+    in ``lang`` has no list of them.  A text without a label is taken to have
+    one if most of its characters are Latin letters.
     """
-    split = docs.select(*columns, F.coalesce(F.col(text), F.lit("")).alias("text"))
+    label = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    split = docs.select(*columns, F.coalesce(F.col(text), F.lit("")).alias("text"), label.rlike(LISTED).alias("listed"))
     split = split.select(
         *columns,
         "text",
+        F.coalesce("listed", 2 * F.regexp_count("text", F.lit(r"\p{IsLatin}")) > F.length(F.regexp_replace("text", SPACES, ""))).alias("listed"),
         F.array_remove(F.split("text", SPACES), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
@@ -97,7 +104,7 @@ def measure(docs: DataFrame, text: str = "text", *columns: str) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(),
-        "n_stop_words": F.size(F.filter("words", lambda w: w.isin(*sorted(set(STOP_WORDS))))),
+        "n_stop_words": F.when(F.col("listed"), F.size(F.filter("words", lambda w: F.lower(w).isin(*sorted(set(STOP_WORDS)))))),
         "n_distinct_words": F.size(F.array_distinct("words")),
     }
     # One record expanded to columns: a filter on measures stays above it,
@@ -116,5 +123,6 @@ def judge(measured: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that fail a rule, columns unchanged."""
-    judged = judge(measure(docs.select(F.struct("*").alias("doc"), F.col("text").alias("text_")), "text_", "doc"))
+    label = [c for c in docs.columns if c == "lang"]
+    judged = judge(measure(docs.select(F.struct("*").alias("doc"), F.col("text").alias("text_"), *label), "text_", "doc"))
     return judged.where("kept").select("doc.*")

@@ -158,6 +158,16 @@ def test_quality_measures(docs, rows):
     assert quality_rules.judge(measured).where("kept and n_words < 20").count() == 0
 
 
+def test_stop_words_count_only_where_the_language_has_a_list(spark):
+    russian = " ".join(f"слово{i} река" for i in range(30))
+    english = " ".join(f"the river{i} of stone{i}" for i in range(15))
+    junk = " ".join(f"qwrt{i} zxcv{i}" for i in range(20))
+    texts = [(1, russian, "ru"), (2, russian, None), (3, english.upper(), "en"), (4, english.upper(), None), (5, junk, "en"), (6, junk, None), (7, junk, "de-AT"), (8, junk, "fi")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == {1, 2, 3, 4, 8}
+    assert {r.doc_id for r in quality_rules.keep_good(docs.drop("lang")).collect()} == {1, 2, 3, 4}
+
+
 def der(tag, content):
     return bytes([tag, 0x82, *len(content).to_bytes(2, "big")]) + content
 

@@ -35,6 +35,8 @@ LIST_COST = 4
 SPARE = 3
 SPARE_SHARE = 32
 TILE = 1024
+#: Sets of a list in one tile; a task holds the sketches of two tiles.
+LIST_TILE = 8192
 COLUMNS = 4096
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -245,7 +247,7 @@ def likely_groups(sizes: np.ndarray, sketches: list[bytes], similar: Similarity)
 
 def _scan_lists(similar: Similarity):
     def work(batches):
-        for group in _runs(batches, 1):
+        for group in _runs(batches, 3):
             nodes = group.column("node").to_numpy()
             root = likely_groups(group.column("size").to_numpy(), group.column("sketch").to_pylist(), similar)
             joined = np.flatnonzero(root != np.arange(len(root)))
@@ -255,6 +257,19 @@ def _scan_lists(similar: Similarity):
     return work
 
 
+def in_tiles(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` with a run for each pair of the ``n_tiles`` tiles of a group.
+
+    Nodes are dealt to tiles by hash, so any two of a group meet in some run.
+    ``group``, ``low`` and ``high`` tell runs apart and come first.
+    """
+    dealt = rows.withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
+    dealt = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tiles") - 1)).alias("other"))
+    others = [c for c in rows.columns if c not in (group, "n_tiles")]
+    dealt = dealt.select(group, F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", *others)
+    return dealt.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high")
+
+
 def family_edges(described: DataFrame, similar: Similarity) -> DataFrame:
     """(``node``, ``lead``) edges that connect all sets that may be similar."""
     counts = described.where("size(members) > 0").groupBy("n_shingles").count().collect()  # at most SMALL_MOST rows
@@ -268,10 +283,10 @@ def family_edges(described: DataFrame, similar: Similarity) -> DataFrame:
     same_key = Window.partitionBy("key")
     lists = large.union(small).withColumns({"low": F.min("node").over(same_key), "high": F.max("node").over(same_key)})
     lists = lists.withColumns({"n": F.count("node").over(same_key), "all": F.bit_xor(F.xxhash64("node")).over(same_key)})
-    named = lists.where("low < high").select(F.xxhash64("low", "high", "n", "all").alias("key"), "node").distinct()
+    n_tiles = F.ceil(F.col("n") / LIST_TILE).alias("n_tiles")
+    named = lists.where("low < high").select(F.xxhash64("low", "high", "n", "all").alias("key"), n_tiles, "node").distinct()
     sketches = described.where("sketch is not null").select("node", F.col("n_shingles").alias("size"), "sketch").dropDuplicates(["node"])
-    sorted_lists = named.join(sketches, "node").select("key", "node", "size", "sketch").repartition("key").sortWithinPartitions("key")
-    return with_package(sorted_lists).mapInArrow(_scan_lists(similar), "node long, lead long").distinct()
+    return with_package(in_tiles(named.join(sketches, "node"), "key")).mapInArrow(_scan_lists(similar), "node long, lead long").distinct()
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -363,10 +378,7 @@ def similar_documents(docs: DataFrame, width: int = 5, least: float | str = "0.8
 
     # A family of n tiles has a task for each pair of tiles.
     tiles = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("n_tiles"))
-    dealt = texts.join(tiles, "family").withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
-    dealt = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tiles") - 1)).alias("other"))
-    dealt = dealt.select("family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "node", "text")
-    dealt = dealt.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
+    dealt = in_tiles(texts.join(tiles, "family"), "family")
     linked = stored(with_package(dealt).mapInArrow(_links(width, similar.least), "node long, lead long, links long"), "links")
 
     groups = _components(linked.where("node <> lead").select("node", "lead"))

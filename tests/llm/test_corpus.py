@@ -97,6 +97,20 @@ def test_similar_documents_equal_all_pairs(docs, rows, width, least):
     assert bag(found, "doc_id", "n_shingles", "component_id", "links") == expected
 
 
+def test_long_lists_are_scanned_in_tiles(spark, docs, monkeypatch):
+    lists = spark.range(500).selectExpr("id % 2 as key", "id as node", "if(id % 2 = 0, 5L, 1L) as n_tiles")
+    tasks = collections.defaultdict(set)
+    for r in ngram_join.in_tiles(lists, "key").collect():
+        tasks[r.key, r.low, r.high].add(r.node)
+    assert len(tasks) == 15 + 1 and max(len(x) for k, x in tasks.items() if k[0] == 0) < 150
+    together = {(a, b) for x in tasks.values() for a in x for b in x}
+    assert len(together) == 2 * 250**2  # every pair of a list meets
+    columns = ["doc_id", "n_shingles", "component_id", "links"]
+    whole = bag(ngram_join.similar_documents(docs), *columns)
+    monkeypatch.setattr(ngram_join, "LIST_TILE", 2)
+    assert bag(ngram_join.similar_documents(docs), *columns) == whole
+
+
 def test_tokens_and_packing(spark, docs, rows):
     own = text_tokens(TOKENIZER)
     ids = [own._tokenizer.encode(r[1] or "", add_special_tokens=False).ids for r in rows]

@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import quality
-from starmart.plans import audits, checks, reports
+from starmart.operators.relational import union_all, union_widening
+from starmart.plans import audits, checks, core, reports
 from starmart.plans.calendar import DEFAULT_START, dim_date, year_bounds_of
-from starmart.plans.mart import DEFAULT_LOAD_TIME, Mart, refresh
+from starmart.plans.history import prices_on_sale_day
+from starmart.plans.mart import DEFAULT_LOAD_TIME, STAGED_SALES, Mart, last_load, refresh, sale_month
 from starmart.plans.raw import RAW_NAMES, land, land_nested_feed as land_nested
+from starmart.plans.schemas import STAGING_TRANSACTIONS
 from starmart.sources.files import ARRIVAL_LOGS, SOURCE_SCHEMAS, Sources
 from starmart.sources.store import TableStore, shared_root
 
@@ -43,6 +46,8 @@ def stored_mart(spark: SparkSession, source_dir: str, loaded_at=DEFAULT_LOAD_TIM
     """The mart loaded from ``source_dir``, built once per application."""
     digest = hashlib.sha1(f"{source_dir}|{loaded_at}".encode()).hexdigest()[:16]
     store = TableStore(spark, warehouse_root(spark, f"marts/{digest}"))
+    if last_load(store) is not None:
+        return Mart(store)
     return refresh(Sources(spark, source_dir), store, loaded_at)
 
 
@@ -153,6 +158,50 @@ def calendar_custom_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim_date(spark, *bounds)
 
 
+# -- tables kept beside the fact ---------------------------------------------
+def fact_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with one row per sale: its version that was delivered last."""
+    mart = stored_mart(spark, source_dir)
+    parts = []
+    for source, log in ARRIVAL_LOGS.items():
+        staged = union_widening(STAGING_TRANSACTIONS, mart.table(STAGED_SALES[source]).withColumnRenamed("quantity", "qty"))
+        arrivals = spark.read.parquet(f"{source_dir}/{log}.parquet")
+        if "reseller_id" not in arrivals.columns:
+            arrivals = arrivals.withColumn("reseller_id", F.lit(0).cast("bigint"))
+        parts.append(core.latest_versions(staged, arrivals))
+    fact = core.fact_sales(union_all(*parts), mart.table("dim_sales_agent"))
+    return fresh_store(spark, "latest-versions").publish_by_value("core", "fact_sales", fact, sale_month(fact))
+
+
+def sales_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star as one table of sales with names instead of keys."""
+    wide = reports.sales_wide_table(stored_mart(spark, source_dir).fact(), core_tables(stored_mart(spark, source_dir)))
+    return fresh_store(spark, "wide").publish("core", "sales_wide", wide)
+
+
+def price_on_sale_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with the catalogue price of its day and what it deviates by."""
+    prices = spark.read.parquet(f"{source_dir}/product_prices.parquet")
+    return prices_on_sale_day(stored_mart(spark, source_dir).fact(), prices).select(
+        "sales_key", "transaction_id", "sales_agent_key", "product_key", "bought_date_key", "qty", "total_amount", "valid_from", "valid_price", "deviation"
+    )
+
+
+def quality_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row checks of the fact per sale month; only changed months are read."""
+    store = stored_mart(spark, source_dir).store
+    month = lambda results: results["sale_month"]
+    return store.derive_by_value("core", "quality_by_month", [("core", "fact_sales")], checks.row_checks_by_month, month)
+
+
+def customers_in_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers of every span of months, from sketches."""
+    store = stored_mart(spark, source_dir).store
+    month = lambda sketches: sketches["sale_month"]
+    sketches = store.derive_by_value("core", "customer_sketches", [("core", "fact_sales")], reports.customer_sketches, month)
+    return reports.customers_in_period(sketches)
+
+
 # -- data checks -----------------------------------------------------------
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count of each of the mart's 32 data checks."""
@@ -356,6 +405,11 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each card the ten others that most of its customers bought too."""
+    return reports.product_recommendations(stored_mart(spark, source_dir).fact())
+
+
 def price_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose amount differs from catalogue price times quantity."""
     return audits.price_mismatch_report(stored_mart(spark, source_dir).fact())
@@ -376,6 +430,12 @@ def unmatched_names_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def match_reseller_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resellers' own listings tied to the product with the nearest name."""
+    listings = spark.read.parquet(f"{source_dir}/reseller_listings.parquet")
+    return audits.match_reseller_listings(listings, Sources(spark, source_dir)["products"])
+
+
 def duplicate_transactions_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale ids delivered more than once per feed: copies and distinct versions."""
     s = Sources(spark, source_dir)

@@ -42,6 +42,19 @@ def newer_than(source: DataFrame, watermark, ts: str = "loaded_timestamp") -> Da
     return source.where(F.col(ts) > timestamp_literal(watermark))
 
 
+def keys_of(batch: DataFrame, keys: Sequence[str], broadcast_limit: int = 1_000_000) -> DataFrame:
+    """The distinct keys of ``batch`` without nulls, for a semi or anti join.
+
+    They are broadcast when the batch has few rows; otherwise the join
+    shuffles both sides on the key.
+    """
+    found = batch.select(*keys).dropna().distinct()
+    # Bound the batch by its rows, which stops reading early, rather than by
+    # its distinct keys, which would aggregate a large batch just to learn
+    # that it is large.
+    return F.broadcast(found) if batch.limit(broadcast_limit + 1).count() <= broadcast_limit else found
+
+
 def upsert_by_key(
     target: DataFrame | None,
     batch: DataFrame,
@@ -52,22 +65,13 @@ def upsert_by_key(
 
     The batch is not de-duplicated, a null key never matches, and the result
     has the target's column order.  On a missing target the batch is the
-    result.  Batch keys are broadcast when there are few of them; otherwise
-    the anti join shuffles both sides on the key.
+    result.
     """
     keys = list(keys)
     if target is None:
         return batch
     batch = batch.select(*target.columns)
-    present = F.col(keys[0]).isNotNull()
-    for k in keys[1:]:
-        present = present & F.col(k).isNotNull()
-    batch_keys = batch.select(*keys).where(present).distinct()
-    # Bound the batch by its rows, which stops reading early, rather than by
-    # its distinct keys, which would aggregate a large batch just to learn
-    # that it is large.
-    if batch.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        batch_keys = F.broadcast(batch_keys)
+    batch_keys = keys_of(batch, keys, broadcast_limit)
     kept = target.join(batch_keys, keys, "left_anti").select(*target.columns)
     return kept.unionByName(batch)
 

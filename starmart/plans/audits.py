@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_date
 from starmart.functions.money import money_sum
 from starmart.functions.text import folded, normal_email
+from starmart.operators.fuzzy import near_names
 from starmart.operators.relational import bounded_broadcast, union_all
 from starmart.plans.raw import NESTED_CUSTOMER_FIELDS
 from starmart.plans.schemas import CUSTOMER_ATTRIBUTES
@@ -162,7 +163,11 @@ def backfilled_sales_report(direct: DataFrame, flat: DataFrame, nested: DataFram
 
 
 def price_mismatch_report(fact: DataFrame, tolerance: float = 0.001) -> DataFrame:
-    """Fact rows whose amount differs from catalogue price times quantity."""
+    """Fact rows whose amount differs from catalogue price times quantity.
+
+    To judge sales by the price of their day, give the rows of
+    ``history.prices_on_sale_day`` with ``valid_price`` as ``product_price``.
+    """
     expected = (F.col("product_price") * F.col("qty")).cast("double")
     rows = fact.where(
         F.col("product_price").isNotNull() & F.col("qty").isNotNull() & F.col("total_amount").isNotNull()
@@ -171,3 +176,17 @@ def price_mismatch_report(fact: DataFrame, tolerance: float = 0.001) -> DataFram
     return rows.select(
         "sales_key", "transaction_id", "sales_agent_key", "product_key", "qty", "product_price", "total_amount", "expected"
     )
+
+
+def match_reseller_listings(listings: DataFrame, products: DataFrame, most: int = 4) -> DataFrame:
+    """Every listing with the product whose name is nearest to the listed one.
+
+    Names are compared without surrounding blanks and case.  Beyond ``most``
+    edits, or without a name, product and distance are null; ties go to the
+    smallest product id.
+    """
+    catalogue = products.select(folded("name").alias("known"), "product_id").where("known is not null").groupBy("known").agg(F.min("product_id").alias("product_id"))
+    named = listings.select("*", folded("listed_name").alias("name"))
+    near = near_names(named.select("name").dropna().distinct(), catalogue.select("known"), most).join(catalogue, "known")
+    nearest = near.groupBy("name").agg(F.min(F.struct("distance", "product_id")).alias("nearest"))
+    return named.join(nearest, "name", "left").select("listing_id", "reseller_id", "listed_name", "nearest.product_id", F.col("nearest.distance").cast("int").alias("distance"))

@@ -189,3 +189,14 @@ def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
         F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"),
         F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
     )
+
+
+def row_checks_by_month(fact: DataFrame) -> DataFrame:
+    """Rows and failures of each check that judges single fact rows, per sale
+    month; undated sales form a month of their own."""
+    failing = {f"not_null_{c}": F.col(c).isNull() for table, c in NOT_NULL_COLUMNS if table == "fact_sales"}
+    failing |= {"commission_null_iff_direct": commission_null_iff_direct_violation(), "amount_positive": F.col("total_amount") <= 0}
+    month = F.floor(F.col("bought_date_key") / 100).cast("int").alias("sale_month")
+    counted = fact.groupBy(month).agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(bad).alias(name) for name, bad in failing.items()])
+    results = F.array(*[F.struct(F.lit(name).alias("check_name"), "rows", F.col(name).alias("failures")) for name in failing])
+    return counted.select("sale_month", F.inline(results))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import surrogate_key
 from starmart.operators.contracts import enforce_contract
-from starmart.operators.relational import add_member, lookup
+from starmart.operators.relational import add_member, bounded_broadcast, lookup
 from starmart.plans.schemas import (
     DIM_CHANNEL,
     DIM_CUSTOMER,
@@ -99,3 +102,25 @@ def write_fact_by_month(store, fact: DataFrame, name: str = "fact_sales_by_month
     moved to another month leaves no copy in its old month.
     """
     return store.publish("core", name, with_sale_month(fact), partition_by=["sale_month"])
+
+
+def latest_versions(sales: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row per sale of a staged feed: of its version that arrived last.
+
+    Rows that share ``reseller_id`` and ``transaction_id`` are one sale, those
+    with the same ``qty`` too one version.  A version arrived when ``arrivals``
+    (the same columns and ``arrived_at``) first lists it, so a late replay of
+    an old version does not win; versions that are not listed count as the
+    oldest.  Of equally late rows the one whose columns sort last stays.  Only
+    sales delivered more than once are compared.
+    """
+    keys = ["reseller_id", "transaction_id"]
+    same = lambda a, b, columns: reduce(and_, [a[c].eqNullSafe(b[c]) for c in columns])
+    several = bounded_broadcast(sales.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys))
+    once = sales.join(several, same(sales, several, keys), "left_anti")
+    again = sales.join(several, same(sales, several, keys), "left_semi")
+    logged = arrivals.join(several, same(arrivals, several, keys), "left_semi").groupBy(*keys, "qty").agg(F.min("arrived_at").alias("arrived_at"))
+    again = again.join(logged, same(again, logged, [*keys, "qty"]), "left").select(again["*"], "arrived_at")
+    rank = ["arrived_at", *[c for c in FACT_SALES.fieldNames() if c in sales.columns], *[c for c in sales.columns if c not in FACT_SALES.fieldNames()]]
+    latest = again.groupBy(*keys).agg(F.max(F.struct(*rank)).alias("latest")).select("latest.*")
+    return once.unionByName(latest.select(*sales.columns))

@@ -1,41 +1,55 @@
 """The mart load: raw, staging and core tables, first or repeat.
 
-``refresh`` runs every step in dependency order and publishes each table
-through the versioned store, so a reader sees every table whole, as before or
-as after the load.  Steps are recorded in a per-load journal: rerunning a
-load that stopped part-way (same delivery, same load time) skips the steps
-already done and ends with the same tables as one uninterrupted run, and
-rerunning a finished load changes nothing.
+``refresh`` runs every step in dependency order.  All tables of a load are
+written as one release: readers see the mart as before the load until its last
+step has finished, then all of it as after.  Rerunning a load that stopped
+part-way (same delivery, same load time) goes on where it stopped.
+
+Deliveries are told apart by their content and load time.  The last one given
+again changes nothing; a different one under its load time, or one with an
+older load time, is refused before anything is written.
 
 Sales are staged incrementally: only raw rows stamped after the newest stored
 stamp are conformed and upserted (direct sales on ``transaction_id``, each
 reseller feed on ``(reseller_id, transaction_id)`` so one reseller's batch
-never removes another's rows).  The fact upserts on ``sales_key`` from all
-staged sales.  Dimensions are rebuilt from each delivery alone.
+never removes another's rows).  Staged sales and the fact are filed by sale
+month, and the fact is computed anew only for months whose staged files
+changed.  Dimensions are rebuilt from each delivery alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.operators.contracts import enforce_contract, require_primary_key
+from starmart.operators.dedup import collapse_by_min
 from starmart.operators.incremental import guard_schema, high_watermark, newer_than, upsert_by_key
+from starmart.operators.relational import union_all
 from starmart.plans import core, staging
 from starmart.plans.calendar import DEFAULT_END, DEFAULT_START, dim_date
 from starmart.plans.raw import RAW_NAMES, land
-from starmart.plans.schemas import CORE_TABLES
-from starmart.sources.files import SOURCE_SCHEMAS, Sources
+from starmart.plans.schemas import CORE_TABLES, CUSTOMER_ATTRIBUTES
+from starmart.plans.suppression import erased_people, listed_customers, without_erased
+from starmart.sources.files import SALES_SOURCES, SOURCE_SCHEMAS, Sources
 from starmart.sources.store import TableStore
 
 # Load time used when a caller does not give one, so that repeated runs of the
 # same delivery are recognised as the same load.
 DEFAULT_LOAD_TIME = "2024-01-01 00:00:00"
 
+# Staged table of each sales source.
+STAGED_SALES = {
+    "direct_sales": "staging_direct_sales",
+    "reseller_flat_sales": "staging_flat_reseller_sales",
+    "reseller_nested_sales": "staging_nested_reseller_sales",
+}
+
 STAGED_SALES_KEYS = {
     "staging_direct_sales": ["transaction_id"],
     "staging_flat_reseller_sales": ["reseller_id", "transaction_id"],
@@ -102,9 +116,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 @dataclass
 class Mart:
-    """Read access to the stored tables of one warehouse."""
+    """Read access to the stored tables of one warehouse.
+
+    ``outcome`` tells what the load that returned it did: ``loaded`` or
+    ``unchanged``.
+    """
 
     store: TableStore
+    outcome: str = "loaded"
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(LAYER_OF[name], name)
@@ -117,30 +136,106 @@ class Mart:
 
 
 def _load_id(loaded_at) -> str:
-    return loaded_at if isinstance(loaded_at, str) else loaded_at.isoformat(sep=" ")
+    """A load time (datetime or text) as text that sorts by time."""
+    return (dt.datetime.fromisoformat(loaded_at) if isinstance(loaded_at, str) else loaded_at).isoformat(sep=" ")
 
 
 class DeliveryError(ValueError):
-    """A load time is used for a second, different delivery."""
+    """A delivery that may not be loaded after those already loaded."""
+
+
+def _content_columns(df: DataFrame) -> list:
+    digest = F.sum(F.xxhash64(*df.columns).cast("decimal(28,0)")).cast("string")
+    return [F.count(F.lit(1)).alias("rows"), digest.alias("digest")]
+
+
+def content(df: DataFrame) -> dict:
+    """Row count and the sum of all rows' hashes: repeats count, order does not."""
+    return df.agg(*_content_columns(df)).first().asDict()
+
+
+def last_load(store: TableStore) -> dict | None:
+    """Load time and content of the last delivery that was loaded."""
+    loads = store.releases("load-")
+    return store.release_details(loads[-1]) if loads else None
+
+
+def stored_sales(store: TableStore, source: str) -> DataFrame:
+    """Every sale of ``source`` that was ever landed, as last delivered.
+
+    A delivery replaces the raw table, but earlier versions stay; of a sale's
+    rows those of its newest delivery count, repeats included.
+    """
+    name = RAW_NAMES[source]
+    versions = store.versions("raw", name)
+    whole = [v for v in versions if store.commit_record("raw", name, v)["meta"].get("holds_all_sales")]
+    versions = [v for v in versions if v >= max(whole, default=0)]
+    if len(versions) == 1:
+        return store.read("raw", name)
+    keys = STAGED_SALES_KEYS[STAGED_SALES[source]]
+    rows = union_all(*[store.read("raw", name, v) for v in versions])
+    newest = rows.groupBy(*keys).agg(F.max("loaded_timestamp").alias("__newest")).dropna()
+    return rows.join(newest, keys, "left").where("coalesce(loaded_timestamp = __newest, true)").select(*rows.columns)
 
 
-class _Load:
-    def __init__(self, store: TableStore, load_id: str):
-        self.store = store
-        self.load_id = load_id
+def rewritten_months(store: TableStore, layer: str, name: str, since: int) -> set[int | None]:
+    """Months whose files differ between version ``since`` and the current one."""
+    before, after = (store.commit_record(layer, name, v)["parts"] for v in (since, None))
+    return {None if m == "null" else int(m) for m in after if after[m] != before.get(m)}
 
-    def done(self, step: str) -> bool:
-        return self.store.load_done(f"{self.load_id}/{step}")
 
-    def begin(self, delivery: dict[str, int]) -> None:
-        """Note the delivery's rows per source; refuse another under this time."""
-        self.store.mark_load_done(f"{self.load_id}/delivery", delivery)
-        known = self.store.load_details(f"{self.load_id}/delivery")
-        if known != delivery:
-            raise DeliveryError(f"load time {self.load_id} belongs to another delivery: {known}, not {delivery}")
+def stack_sales(store: TableStore) -> None:
+    """Bring the stack of all staged sales up to date with the three feeds."""
+    feeds = [("staging", name) for name in STAGED_SALES.values()]
+    store.derive_by_value("staging", "staging_transactions", feeds, staging.staging_transactions, sale_month)
 
-    def finish(self, step: str) -> None:
-        self.store.mark_load_done(f"{self.load_id}/{step}")
+
+def build_fact(store: TableStore) -> None:
+    """Bring the fact up to date with the staged sales and the sales agents."""
+    agents = store.read("core", "dim_sales_agent")
+    keys = str(content(agents.select("original_reseller_id", "sales_agent_key")))
+    sales = [("staging", "staging_transactions")]
+    store.derive_by_value("core", "fact_sales", sales, lambda staged: core.fact_sales(staged, agents), sale_month, keys)
+
+
+class Load:
+    """The steps that bring all tables up to date, as one release.
+
+    ``sources`` are the delivered tables.  Without sales among them, stored
+    sales are conformed again to the delivered master data.
+    """
+
+    def __init__(self, store: TableStore, kind: str, sources: dict[str, DataFrame], loaded_at, calendar=None, only_changes: bool = False):
+        self.sources = sources
+        self.loaded_at = _load_id(loaded_at)
+        self.calendar = calendar
+        self.only_changes = only_changes
+        self.brings_sales = SALES_SOURCES[0] in sources
+        self.name = self._attempt(store, f"{kind}-{dt.datetime.fromisoformat(self.loaded_at):%Y%m%dT%H%M%S%f}")
+        self.store = store.within(self.name)
+        self.erased = erased_people(store)
+        if self.erased is not None and "customers" in sources:
+            self.erased = self.erased.unionByName(listed_customers(sources["customers"], self.erased))
+
+    def _attempt(self, store: TableStore, kind: str) -> str:
+        """The release to go on with, or a new one.
+
+        A stopped attempt goes on only if it landed the same content and no
+        other writer has changed a table that it had already written.
+        """
+        landed = {source: RAW_NAMES[source] for source in self.sources}
+        begun = sorted({r for raw in landed.values() for r in store.unfinished("raw", raw) if r.startswith(kind)}, key=lambda r: int(r.rsplit("-", 1)[1]))
+        if not begun:
+            return f"{kind}-1"
+        last = store.within(begun[-1])
+        same = all(last.written_in(begun[-1], layer, name) for name, layer in LAYER_OF.items() if begun[-1] in store.unfinished(layer, name))
+        for source, raw in landed.items():
+            if same and last.written_in(begun[-1], "raw", raw):
+                same = last.commit_record("raw", raw)["meta"]["content"] == content(self.sources[source])
+        return begun[-1] if same else f"{kind}-{int(begun[-1].rsplit('-', 1)[1]) + 1}"
+
+    def table(self, name: str) -> DataFrame:
+        return self.store.read(LAYER_OF[name], name)
 
     def publish_core(self, name: str, df: DataFrame) -> DataFrame:
         """Publish a core table; one that breaks its contract or, for a
@@ -150,8 +245,92 @@ class _Load:
         check = (lambda written: require_primary_key(written, keys, name)) if keys else None
         return self.store.publish("core", name, df, validate=check)
 
-    def table(self, name: str) -> DataFrame:
-        return self.store.read(LAYER_OF[name], name)
+    def land(self, source: str) -> None:
+        """Land a source; its content is summed up while it is written."""
+        seen = Observation()
+        delivered = spread(self.sources[source])
+        delivered = delivered.observe(seen, *_content_columns(delivered))
+        raw = without_erased(source, land(source, delivered, self.loaded_at), self.erased)
+        self.store.publish("raw", RAW_NAMES[source], raw, meta=lambda: {"content": seen.get})
+
+    def stage_customers(self) -> None:
+        feeds = [self.table(RAW_NAMES[s]) if self.brings_sales else stored_sales(self.store, s) for s in SALES_SOURCES[1:]]
+        customers = staging.staging_customers(self.table("raw_customers"), *feeds, self.table("dim_sales_agent"))
+        stored = self.store.read_or_none("staging", "staging_customers")
+        if self.only_changes and stored is not None:
+            # Resellers' customers are known from their sales alone, so those
+            # of earlier deliveries stay and their attributes are merged.
+            resold = union_all(*[c.where("original_customer_id is null and reseller_id <> 0") for c in (stored, customers)])
+            rest = [c for c in CUSTOMER_ATTRIBUTES if c != "customer_email"] + ["original_customer_id", "sales_agent_key"]
+            resold = collapse_by_min(resold, ["customer_key", "customer_email", "reseller_id"], rest)
+            direct = customers.where("original_customer_id is not null or reseller_id = 0")
+            customers = direct.unionByName(resold.select(*direct.columns))
+        self.store.publish("staging", "staging_customers", customers)
+
+    def stage_sales(self, source: str, conform: Callable[[DataFrame], DataFrame]) -> None:
+        name = STAGED_SALES[source]
+        watermark = stored_watermark(self.store, "staging", name)
+        if not self.brings_sales:
+            batch = conform(stored_sales(self.store, source))
+            self.store.publish_by_value("staging", name, batch, sale_month(batch), meta={"high_watermark": str(watermark)})
+            return
+        fresh = newer_than(self.table(RAW_NAMES[source]), watermark)
+        target = self.store.read_or_none("staging", name)
+        batch = conform(fresh)
+        guard_schema(name, target, batch)
+        if target is not None and fresh.isEmpty():
+            return
+        # Every staged row of this load carries its load time, so that time is
+        # the table's new high-water mark; keeping it in the commit record
+        # spares the next load a scan of the whole table.
+        self.store.upsert_by_value("staging", name, batch, STAGED_SALES_KEYS[name], sale_month, meta={"high_watermark": self.loaded_at})
+
+    def steps(self) -> dict[str, Callable[[], object]]:
+        """What writes each table, by its name."""
+        table, publish = self.table, self.store.publish
+        calendar = {"dim_date": lambda: self.publish_core("dim_date", dim_date(self.store.spark, *self.calendar))} if self.calendar else {}
+        dims = lambda: (table("dim_product"), table("dim_channel"), table("dim_sales_agent"))
+        feed = lambda quantity, nested: lambda raw: staging.staging_reseller_sales(raw, *dims(), quantity=quantity, nested=nested)
+        return {
+            **{RAW_NAMES[s]: (lambda s=s: self.land(s)) for s in self.sources},
+            **calendar,
+            "staging_channels": lambda: publish("staging", "staging_channels", staging.staging_channels(table("raw_channels"))),
+            "staging_resellers": lambda: publish("staging", "staging_resellers", staging.staging_resellers(table("raw_resellers"))),
+            "dim_geography": lambda: self.publish_core("dim_geography", core.dim_geography(table("raw_geography"))),
+            "staging_products": lambda: publish(
+                "staging", "staging_products", staging.staging_products(table("raw_products"), table("dim_geography"))
+            ),
+            "dim_channel": lambda: self.publish_core("dim_channel", core.dim_channel(table("staging_channels"))),
+            "dim_sales_agent": lambda: self.publish_core("dim_sales_agent", core.dim_sales_agent(table("staging_resellers"))),
+            "dim_product": lambda: self.publish_core("dim_product", core.dim_product(table("staging_products"))),
+            "staging_customers": self.stage_customers,
+            "dim_customer": lambda: self.publish_core("dim_customer", core.dim_customer(table("staging_customers"))),
+            "staging_direct_sales": lambda: self.stage_sales(
+                "direct_sales", lambda raw: staging.staging_direct_sales(raw, *dims()[:2])
+            ),
+            "staging_flat_reseller_sales": lambda: self.stage_sales("reseller_flat_sales", feed("quantity", False)),
+            "staging_nested_reseller_sales": lambda: self.stage_sales("reseller_nested_sales", feed("qty", True)),
+            "staging_transactions": lambda: stack_sales(self.store),
+            "fact_sales": lambda: build_fact(self.store),
+        }
+
+    def run(self, max_parallel_steps: int = 8) -> None:
+        """Run the steps that a stopped attempt left, then release all tables."""
+        steps = self.steps()
+
+        def step(name: str) -> None:
+            if not self.store.written_in(self.name, LAYER_OF[name], name):
+                steps[name]()
+
+        # Steps of one wave depend only on earlier waves, so they run as
+        # concurrent Spark jobs; waves run in order.
+        for wave in LOAD_WAVES:
+            with ThreadPoolExecutor(max_workers=max_parallel_steps) as pool:
+                errors = [f.exception() for f in [pool.submit(step, name) for name in wave if name in steps]]
+            if first := next((e for e in errors if e is not None), None):
+                raise first
+        landed = {s: self.store.commit_record("raw", RAW_NAMES[s])["meta"]["content"] for s in self.sources}
+        self.store.release({"loaded_at": self.loaded_at, "content": landed})
 
 
 def refresh(
@@ -160,123 +339,26 @@ def refresh(
     loaded_at=DEFAULT_LOAD_TIME,
     calendar: tuple[dt.date, dt.date] = (DEFAULT_START, DEFAULT_END),
     max_parallel_steps: int = 8,
+    only_changes: bool = False,
 ) -> Mart:
     """Load one delivery into the warehouse (first load or repeat load).
 
     ``max_parallel_steps`` bounds how many independent steps run at once.
-    All sources are checked before the first write, so a refused delivery
-    changes nothing.  A load time names one delivery: another one under the
-    same time is refused, the same one again finishes what was left.
+    ``only_changes`` says that the sales tables hold new and corrected sales
+    only, so customers known from earlier sales stay in their dimension.  A
+    delivery that is refused or fails leaves every table as it was.
     """
-    spark = store.spark
-    load = _Load(store, _load_id(loaded_at))
-    load.begin({name: sources[name].count() for name in SOURCE_SCHEMAS})
-    mart = Mart(store)
-    if load.done("complete"):
-        return mart
-
-    def step(name: str, build) -> None:
-        if not load.done(name):
-            build()
-            load.finish(name)
-
-    def build_raw(source: str) -> None:
-        store.publish("raw", RAW_NAMES[source], spread(land(source, sources[source], loaded_at)))
-
-    def stage_sales(name: str, raw_name: str, conform) -> None:
-        target = store.read_or_none("staging", name)
-        fresh = newer_than(load.table(raw_name), stored_watermark(store, "staging", name))
-        batch = conform(fresh)
-        if target is not None:
-            guard_schema(name, target, batch)
-            if batch.isEmpty():
-                return
-        # Every staged row of this load carries its load time, so that time is
-        # the table's new high-water mark; keeping it in the commit record
-        # spares the next load a scan of the whole table.
-        store.upsert_by_value(
-            "staging", name, batch, STAGED_SALES_KEYS[name], sale_month, meta={"high_watermark": _load_id(loaded_at)}
-        )
-
-    def dims():
-        return load.table("dim_product"), load.table("dim_channel"), load.table("dim_sales_agent")
-
-    def build_fact() -> None:
-        batch = core.fact_sales(load.table("staging_transactions"), load.table("dim_sales_agent"))
-        target = store.read_or_none("core", "fact_sales")
-        guard_schema("fact_sales", target, batch)
-        store.upsert_by_value("core", "fact_sales", batch, ["sales_key"], sale_month)
-
-    steps = {
-        **{RAW_NAMES[src]: (lambda s=src: build_raw(s)) for src in SOURCE_SCHEMAS},
-        "dim_date": lambda: load.publish_core("dim_date", dim_date(spark, *calendar)),
-        "staging_channels": lambda: store.publish(
-            "staging", "staging_channels", staging.staging_channels(load.table("raw_channels"))
-        ),
-        "staging_resellers": lambda: store.publish(
-            "staging", "staging_resellers", staging.staging_resellers(load.table("raw_resellers"))
-        ),
-        "dim_geography": lambda: load.publish_core("dim_geography", core.dim_geography(load.table("raw_geography"))),
-        "staging_products": lambda: store.publish(
-            "staging",
-            "staging_products",
-            staging.staging_products(load.table("raw_products"), load.table("dim_geography")),
-        ),
-        "dim_channel": lambda: load.publish_core("dim_channel", core.dim_channel(load.table("staging_channels"))),
-        "dim_sales_agent": lambda: load.publish_core(
-            "dim_sales_agent", core.dim_sales_agent(load.table("staging_resellers"))
-        ),
-        "dim_product": lambda: load.publish_core("dim_product", core.dim_product(load.table("staging_products"))),
-        "staging_customers": lambda: store.publish(
-            "staging",
-            "staging_customers",
-            staging.staging_customers(
-                load.table("raw_customers"),
-                load.table("raw_reseller_flat_sales"),
-                load.table("raw_reseller_nested_sales"),
-                load.table("dim_sales_agent"),
-            ),
-        ),
-        "dim_customer": lambda: load.publish_core(
-            "dim_customer", core.dim_customer(load.table("staging_customers"))
-        ),
-        "staging_direct_sales": lambda: stage_sales(
-            "staging_direct_sales",
-            "raw_direct_sales",
-            lambda raw: staging.staging_direct_sales(raw, load.table("dim_product"), load.table("dim_channel")),
-        ),
-        "staging_flat_reseller_sales": lambda: stage_sales(
-            "staging_flat_reseller_sales",
-            "raw_reseller_flat_sales",
-            lambda raw: staging.staging_reseller_sales(raw, *dims(), quantity="quantity", nested=False),
-        ),
-        "staging_nested_reseller_sales": lambda: stage_sales(
-            "staging_nested_reseller_sales",
-            "raw_reseller_nested_sales",
-            lambda raw: staging.staging_reseller_sales(raw, *dims(), quantity="qty", nested=True),
-        ),
-        "staging_transactions": lambda: store.publish(
-            "staging",
-            "staging_transactions",
-            staging.staging_transactions(
-                load.table("staging_direct_sales"),
-                load.table("staging_flat_reseller_sales"),
-                load.table("staging_nested_reseller_sales"),
-            ),
-        ),
-        "fact_sales": build_fact,
-    }
-    # Steps of one wave depend only on earlier waves, so they run as
-    # concurrent Spark jobs; waves run in order.
-    for wave in LOAD_WAVES:
-        with ThreadPoolExecutor(max_workers=max_parallel_steps) as pool:
-            futures = [pool.submit(step, name, steps[name]) for name in wave]
-            errors = [f.exception() for f in futures]
-        first = next((e for e in errors if e is not None), None)
-        if first is not None:
-            raise first
-    load.finish("complete")
-    return mart
+    delivered = {name: sources[name] for name in SOURCE_SCHEMAS}
+    last, now = last_load(store), _load_id(loaded_at)
+    if last is not None and now < last["loaded_at"]:
+        raise DeliveryError(f"load time {now} is older than {last['loaded_at']}, that of the last delivery")
+    if last is not None and now == last["loaded_at"]:
+        changed = [name for name, df in delivered.items() if content(df) != last["content"][name]]
+        if changed:
+            raise DeliveryError(f"load time {now} belongs to a delivery with other rows in {changed}")
+        return Mart(store, "unchanged")
+    Load(store, "load", delivered, loaded_at, calendar, only_changes).run(max_parallel_steps)
+    return Mart(store)
 
 
 def candidate_dimensions(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_key_from_date_key, month_number_from_date_key
 from starmart.functions.money import SUM_TYPE, money_sum
+from starmart.operators.pairs import common_groups
 from starmart.operators.relational import bounded_broadcast, lookup
 
 
@@ -365,3 +366,72 @@ def delivery_delays(sales: DataFrame, arrivals: DataFrame, keys: list[str], sale
         percentile(90).alias("p90_days"),
         F.max("delay").alias("max_days"),
     )
+
+
+def product_recommendations(fact: DataFrame, most: int = 10) -> DataFrame:
+    """For each product, the ``most`` others bought by most of its customers.
+
+    A customer bought a product if one of the sales has units above zero.
+    ``share`` is the part of the product's customers who bought the other.
+    """
+    bought = fact.where("qty > 0 and product_key is not null").select("customer_key", "product_key").distinct().checkpoint()
+    buyers = bought.groupBy("product_key").agg(_count().alias("buyers"))
+    shared = common_groups(bought, "customer_key", "product_key")
+    best = Window.partitionBy("product_key").orderBy(F.desc("groups"), "other")
+    ranked = shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    return ranked.join(buyers, "product_key").select(
+        "product_key",
+        F.col("rank").cast("int"),
+        F.col("other").alias("also_product_key"),
+        F.col("groups").alias("customers"),
+        (F.col("groups") / F.col("buyers")).alias("share"),
+    )
+
+
+def sales_wide_table(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every fact row with readable names in place of its keys.
+
+    Of the customer only city and country are shown.
+    """
+    wide = lookup(fact, dims["dim_date"], "bought_date_key", "date_key", {"sale_date": "date_value", "year_key": "year_key", "month_key": "month_key"})
+    wide = lookup(wide, dims["dim_channel"], "channel_key", "channel_key", {"channel_name": "channel_name"})
+    wide = lookup(wide, dims["dim_sales_agent"], "sales_agent_key", "sales_agent_key", {"seller": "reseller_name"})
+    wide = lookup(wide, dims["dim_product"], "product_key", "product_key", {"product_name": "product_name"})
+    card = {"card_city": "city_name", "card_country": "country_name", "card_region": "region_name"}
+    wide = lookup(wide, dims["dim_geography"], "geography_key", "geography_key", card)
+    home = {"customer_city": "customer_city", "customer_country": "customer_country"}
+    wide = lookup(wide, dims["dim_customer"], "customer_key", "customer_key", home, broadcast_limit=None)
+    return wide.select(
+        "sales_key", "transaction_id", "sale_date", "year_key", "month_key", "channel_name", "seller", "product_name",
+        *card, *home, "qty", "total_amount", "commissionpaid",
+    )
+
+
+def customer_sketches(fact: DataFrame) -> DataFrame:
+    """One sketch of the distinct customers per month of dated sales."""
+    dated = fact.where("bought_date_key is not null")
+    month = F.floor(F.col("bought_date_key") / 100).cast("int")
+    return dated.groupBy(month.alias("sale_month")).agg(F.hll_sketch_agg("customer_key", 14).alias("customers"))
+
+
+def customers_in_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct customers of every span of months.
+
+    Only the monthly sketches are read: a few kilobytes a month, however many
+    sales there were.  From each month on, they are merged one after another.
+    """
+    onwards = Window.orderBy("sale_month").rowsBetween(0, Window.unboundedFollowing)
+    spans = sketches.select("sale_month", "customers", F.collect_list(F.struct("sale_month", "customers")).over(onwards).alias("months"))
+    merged = F.aggregate(
+        F.slice("months", F.lit(2), F.size("months")),
+        F.slice("months", 1, 1),
+        lambda done, next_: F.concat(
+            done, F.array(F.struct(next_["sale_month"].alias("sale_month"), F.hll_union(F.element_at(done, -1)["customers"], next_["customers"]).alias("customers")))
+        ),
+    )
+    each = spans.select(F.col("sale_month").alias("first"), F.inline(merged))
+    return each.select(
+        F.col("first").cast("string").alias("first_month"),
+        F.col("sale_month").cast("string").alias("last_month"),
+        F.hll_sketch_estimate("customers").cast("double").alias("customers"),
+    )

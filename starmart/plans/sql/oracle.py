@@ -5,7 +5,7 @@ from __future__ import annotations
 from starmart.sources.files import ARRIVAL_LOGS, SOURCE_SCHEMAS
 
 
-def duckdb_connection(source_dir: str, tables=(*SOURCE_SCHEMAS, *ARRIVAL_LOGS.values())):
+def duckdb_connection(source_dir: str, tables=(*SOURCE_SCHEMAS, *ARRIVAL_LOGS.values(), "product_prices", "reseller_listings")):
     """A DuckDB connection with one view per source table of ``source_dir``."""
     import duckdb
 

@@ -32,6 +32,11 @@ class FileSystem:
         p, fs = self._path(path)
         fs.mkdirs(p)
 
+    def remove(self, path: str) -> None:
+        """Delete a file or a folder with all it holds."""
+        p, fs = self._path(path)
+        fs.delete(p, True)
+
     def read_text(self, path: str) -> str:
         p, fs = self._path(path)
         stream = fs.open(p)

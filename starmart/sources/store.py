@@ -14,8 +14,12 @@ per table at a time.
 Tables can also be filed by an integer value such as the sale month: the
 commit record then names one folder per value, and a new version may carry
 folders of earlier versions (or, for a clone, of another store's table) over
-unchanged, so an upsert rewrites only the values it touches.  Nothing is ever
-deleted, so folders named by any commit record stay readable.
+unchanged, so an upsert rewrites only the values it touches.  Old versions
+stay readable until ``retire`` drops them.
+
+Several tables can change as one: the versions written through
+``within(release)`` stay out of every other reader's sight until ``release()``
+creates that release's file, which shows all of them at once.
 """
 
 from __future__ import annotations
@@ -31,8 +35,11 @@ from pyspark.sql import types as T
 from starmart.sources.fs import FileSystem
 
 COMMITS = "_commits"
+RELEASES = "_releases"
 # Folder-name column of tables filed by value; it never appears in the files.
 VALUE_COLUMN = "__value"
+# Data folders and commit records written by this process.
+_WRITTEN: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,11 +64,14 @@ class TableStore:
         spark: SparkSession,
         root: str,
         on_publish: Callable[[str, str, int], None] | None = None,
+        release: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
         self.on_publish = on_publish
+        self.current_release = release
+        self._shown = {None, release}
 
     # -- locations -------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -70,23 +80,97 @@ class TableStore:
     def _commit_dir(self, layer: str, name: str) -> str:
         return f"{self.table_dir(layer, name)}/{COMMITS}"
 
+    def _commits(self, layer: str, name: str) -> dict[int, tuple[str, str | None]]:
+        """File name and release (None: none) of every commit record by number."""
+        found = {}
+        for file in self.fs.list_names(self._commit_dir(layer, name)):
+            number, _, release = file.removesuffix(".json").partition("@")
+            if file.endswith(".json") and number.isdigit():
+                found[int(number)] = (file, release or None)
+        return found
+
+    def _visible(self, release: str | None) -> bool:
+        if release not in self._shown and self.fs.exists(f"{self.root}/{RELEASES}/{release}.json"):
+            self._shown.add(release)
+        return release in self._shown
+
     def versions(self, layer: str, name: str) -> list[int]:
-        out = []
-        for n in self.fs.list_names(self._commit_dir(layer, name)):
-            if n.endswith(".json") and n[:-5].isdigit():
-                out.append(int(n[:-5]))
-        return sorted(out)
+        """Numbers of the versions that this store's readers may see."""
+        return sorted(n for n, (_, release) in self._commits(layer, name).items() if self._visible(release))
 
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.versions(layer, name))
 
     def commit_record(self, layer: str, name: str, version: int | None = None) -> dict:
-        versions = self.versions(layer, name)
-        if not versions:
-            raise FileNotFoundError(f"table {layer}.{name} does not exist")
-        v = versions[-1] if version is None else version
-        text = self.fs.read_text(f"{self._commit_dir(layer, name)}/{v:08d}.json")
-        return json.loads(text)
+        commits = self._commits(layer, name)
+        visible = [n for n in sorted(commits, reverse=True) if version in (None, n) and self._visible(commits[n][1])]
+        if not visible:
+            raise FileNotFoundError(f"table {layer}.{name} does not exist, or not in version {version}")
+        return json.loads(self.fs.read_text(f"{self._commit_dir(layer, name)}/{commits[visible[0]][0]}"))
+
+    def _next_version(self, layer: str, name: str) -> tuple[int, str]:
+        """Number and new data folder of a table's next version."""
+        number = max(self._commits(layer, name), default=0) + 1
+        data = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
+        _WRITTEN.add(f"{self.table_dir(layer, name)}/{data}")
+        return number, data
+
+    def _commit(self, layer: str, name: str, record: dict) -> None:
+        release = f"@{self.current_release}" if self.current_release else ""
+        path = f"{self._commit_dir(layer, name)}/{record['version']:08d}{release}.json"
+        self.fs.write_text_atomic(path, json.dumps(record))
+        _WRITTEN.add(path)
+        if self.on_publish is not None:
+            self.on_publish(layer, name, record["version"])
+
+    # -- releases ----------------------------------------------------------
+    def within(self, release: str) -> "TableStore":
+        """This store, writing versions that only it sees until their release."""
+        return TableStore(self.spark, self.root, self.on_publish, release)
+
+    def written_in(self, release: str, layer: str, name: str) -> bool:
+        """Whether the table's newest version was written in ``release``."""
+        commits = self._commits(layer, name)
+        return bool(commits) and commits[max(commits)][1] == release
+
+    def release(self, details: dict) -> None:
+        """Show all versions of this store's release to every reader, at once."""
+        self.fs.write_text_atomic(f"{self.root}/{RELEASES}/{self.current_release}.json", json.dumps(details))
+
+    def releases(self, prefix: str = "") -> list[str]:
+        """Names of finished releases, in order."""
+        return [n.removesuffix(".json") for n in self.fs.list_names(f"{self.root}/{RELEASES}") if n.startswith(prefix)]
+
+    def release_details(self, release: str) -> dict:
+        return json.loads(self.fs.read_text(f"{self.root}/{RELEASES}/{release}.json"))
+
+    def unfinished(self, layer: str, name: str) -> list[str]:
+        """Releases that wrote the table and have not been finished."""
+        return sorted({r for _, r in self._commits(layer, name).values() if r and not self._visible(r)})
+
+    def retire(self, layer: str, name: str) -> list[str]:
+        """Drop all versions but the current one.
+
+        Only folders written by this process are removed.  Returns the other
+        outdated ones, which their owner has to remove.
+        """
+        base, record = self.table_dir(layer, name), self.commit_record(layer, name)
+        used = [rel for part in record.get("parts", {}).values() for rel in _folders(part)] or [record["data"]]
+
+        def unused(folder: str) -> list[str]:
+            """The outdated folders in ``folder``, as large as they come."""
+            if folder in used:
+                return []
+            if not any(f.startswith(f"{folder}/") for f in used):
+                return [folder]
+            return [f for inner in self.fs.list_names(f"{base}/{folder}") for f in unused(f"{folder}/{inner}") if not inner.startswith("_")]
+
+        outdated = [f for name_ in self.fs.list_names(base) if name_ != COMMITS for f in unused(name_)]
+        own = [f for f in outdated if f"{base}/{f.split('/', 1)[0]}" in _WRITTEN]
+        records = [f"{COMMITS}/{file}" for number, (file, _) in self._commits(layer, name).items() if number != record["version"]]
+        for path in [f"{base}/{f}" for f in own] + [f"{base}/{f}" for f in records if f"{base}/{f}" in _WRITTEN]:
+            self.fs.remove(path)
+        return [f"{base}/{f}" for f in outdated if f not in own]
 
     # -- reads -----------------------------------------------------------
     def schema(self, layer: str, name: str) -> T.StructType:
@@ -105,7 +189,7 @@ class TableStore:
             return self.spark.read.schema(schema).parquet(f"{base}/{rec['data']}")
         parts = rec["parts"]
         wanted = parts.values() if values is None else [parts[_value_key(v)] for v in values if _value_key(v) in parts]
-        paths = [_resolve(base, rel) for rel in wanted]
+        paths = [_resolve(base, rel) for part in wanted for rel in _folders(part)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -125,7 +209,7 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         validate: Callable[[DataFrame], None] | None = None,
-        meta: dict | None = None,
+        meta: dict | Callable[[], dict] | None = None,
         applied: dict[str, int] | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version of ``layer.name`` and return it read back.
@@ -134,13 +218,11 @@ class TableStore:
         previous version then stays current.  With ``partition_by`` each value
         gets its own folder; rows are rebalanced by the partition columns, so
         each writer holds few values and adaptive execution splits a large
-        value over as many writers as its size needs.  ``meta`` is kept in the
-        commit record.  So is ``applied``, the last micro-batch taken from each
+        value over as many writers as its size needs.  ``meta`` (or what it
+        returns after the write) is kept in the commit record.  So is ``applied``, the last micro-batch taken from each
         stream, which later versions carry on.
         """
-        versions = self.versions(layer, name)
-        seq = (versions[-1] + 1) if versions else 1
-        data = f"v{seq:08d}-{uuid.uuid4().hex[:8]}"
+        seq, data = self._next_version(layer, name)
         path = f"{self.table_dir(layer, name)}/{data}"
         schema = df.schema
         writer_df = df
@@ -160,12 +242,10 @@ class TableStore:
             "data": data,
             "schema": _reorder_for_read(schema, partition_by).json(),
             "partition_by": list(partition_by or []),
-            "meta": dict(meta or {}),
+            "meta": dict((meta() if callable(meta) else meta) or {}),
             "streams": self._streams(layer, name, applied),
         }
-        self.fs.write_text_atomic(f"{self._commit_dir(layer, name)}/{seq:08d}.json", json.dumps(record))
-        if self.on_publish is not None:
-            self.on_publish(layer, name, seq)
+        self._commit(layer, name, record)
         return self.read(layer, name).select(*schema.fieldNames())
 
     def publish_by_value(
@@ -187,25 +267,25 @@ class TableStore:
         a change to a few values rewrites only their folders.  The value is
         kept out of the files; the table's columns are exactly ``df``'s.
         """
-        versions = self.versions(layer, name)
-        seq = (versions[-1] + 1) if versions else 1
-        data = f"v{seq:08d}-{uuid.uuid4().hex[:8]}"
+        seq, data = self._next_version(layer, name)
+        parts = dict(carry or {}) | self._write_by_value(layer, name, data, df, value)
+        return self._commit_parts(layer, name, seq, data, df.schema, parts, validate, meta, applied)
+
+    def _write_by_value(self, layer: str, name: str, data: str, df: DataFrame, value: Column) -> dict[str, str]:
+        """Write ``df`` to ``data``; the folder of each value, relative to the table."""
         base = self.table_dir(layer, name)
-        schema = df.schema
         filed = df.withColumn(VALUE_COLUMN, value.cast("bigint")).hint("rebalance", VALUE_COLUMN)
         filed.write.partitionBy(VALUE_COLUMN).mode("errorifexists").parquet(f"{base}/{data}")
-        parts = dict(carry or {})
-        for folder in self.fs.list_names(f"{base}/{data}"):
-            if folder.startswith(VALUE_COLUMN + "="):
-                parts[_value_key(_folder_value(folder))] = f"{data}/{folder}"
+        folders = [f for f in self.fs.list_names(f"{base}/{data}") if f.startswith(VALUE_COLUMN + "=")]
+        return {_value_key(_folder_value(f)): f"{data}/{f}" for f in folders}
+
+    def _commit_parts(self, layer, name, seq, data, schema, parts, validate=None, meta=None, applied=None) -> DataFrame:
         record = {"version": seq, "data": data, "schema": schema.json(), "parts": parts, "meta": dict(meta or {})}
         record["streams"] = self._streams(layer, name, applied)
         if validate is not None:
-            paths = [_resolve(base, rel) for rel in parts.values()]
+            paths = [_resolve(self.table_dir(layer, name), rel) for part in parts.values() for rel in _folders(part)]
             validate(self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema))
-        self.fs.write_text_atomic(f"{self._commit_dir(layer, name)}/{seq:08d}.json", json.dumps(record))
-        if self.on_publish is not None:
-            self.on_publish(layer, name, seq)
+        self._commit(layer, name, record)
         return self.read(layer, name)
 
     def upsert_by_value(
@@ -221,38 +301,62 @@ class TableStore:
         """Upsert ``batch`` on ``keys`` into a table filed by ``value`` (a
         function from a DataFrame to its integer value Column).
 
-        Only the folders of values that occur in the batch, or that hold a
-        stored row with one of the batch's keys, are read and rewritten; all
-        other folders are carried over.  Finding the latter scans only the
-        key and value columns of the stored table.  Stored rows with a null
-        key are never replaced.
+        The batch is computed and written once.  Only the folders of values
+        that occur in it, or that hold a stored row with one of its keys, lose
+        those rows and are written again beside the batch's; all others are
+        carried over.  Finding them scans only the key and value columns of
+        the stored table.  Stored rows with a null key are never replaced.
         """
-        from starmart.operators.incremental import upsert_by_key
-
-        if not self.exists(layer, name) or "parts" not in self.commit_record(layer, name):
-            target = self.read_or_none(layer, name)
-            rows = upsert_by_key(target, batch, keys) if target is not None else batch
-            return self.publish_by_value(layer, name, rows, value(rows), meta=meta, applied=applied)
-        record = self.commit_record(layer, name)
-        target = self.read(layer, name)
-        batch = batch.select(*target.columns)
-        present = F.col(keys[0]).isNotNull()
-        for k in keys[1:]:
-            present = present & F.col(k).isNotNull()
-        arriving = {r[0] for r in batch.select(value(batch).alias("__v")).distinct().collect()}
-        stored = {_folder_key_value(k) for k in record["parts"]}
-        if {_value_key(v) for v in arriving} >= set(record["parts"]):
-            # The batch reaches every stored value, so every folder is rewritten
-            # and there is no need to look up where its keys are stored.
-            touched = arriving | stored
+        from starmart.operators.incremental import keys_of
+
+        base = self.table_dir(layer, name)
+        record = self.commit_record(layer, name) if self.exists(layer, name) else {"parts": {}}
+        seq, data = self._next_version(layer, name)
+        target = self.read(layer, name) if self.exists(layer, name) else None
+        if target is not None:
+            batch = batch.select(*target.columns)
+        new = self._write_by_value(layer, name, f"{data}/new", batch, value(batch))
+        old = record.get("parts")
+        if target is None or not new:
+            if old is None:  # an empty batch for a table that is not yet filed by value
+                old = self._write_by_value(layer, name, f"{data}/kept", target, value(target))
+            return self._commit_parts(layer, name, seq, data, batch.schema, {**old, **new}, None, meta, applied)
+        arrived = self.spark.read.schema(batch.schema).parquet(*[f"{base}/{folder}" for folder in new.values()])
+        batch_keys = keys_of(arrived, keys)
+        if old is None or set(new) >= set(old):
+            affected, carry = target, {}
         else:
-            batch_keys = batch.select(*keys).where(present).distinct()
             holding = target.select(*keys, value(target).alias("__v")).join(batch_keys, keys, "left_semi")
-            touched = arriving | {r[0] for r in holding.select("__v").distinct().collect()}
-        affected = self.read(layer, name, values=list(touched))
-        rows = upsert_by_key(affected, batch, keys)
-        carry = {k: rel for k, rel in record["parts"].items() if k not in {_value_key(v) for v in touched}}
-        return self.publish_by_value(layer, name, rows, value(rows), carry=carry, meta=meta, applied=applied)
+            touched = set(new) | {_value_key(r[0]) for r in holding.select("__v").distinct().collect()}
+            affected = self.read(layer, name, values=[_folder_key_value(v) for v in touched])
+            carry = {v: folder for v, folder in old.items() if v not in touched}
+        left = affected.join(batch_keys, keys, "left_anti").select(*target.columns)
+        kept = self._write_by_value(layer, name, f"{data}/kept", left, value(left))
+        parts = carry | kept | {v: [kept[v], folder] if v in kept else folder for v, folder in new.items()}
+        return self._commit_parts(layer, name, seq, data, batch.schema, parts, None, meta, applied)
+
+    def derive_by_value(self, layer: str, name: str, inputs: list[tuple[str, str]], build: Callable[..., DataFrame], value, basis: str = "") -> DataFrame:
+        """Bring a table up to date that ``build`` computes from ``inputs``.
+
+        All of them are filed by the same value, and a row's value is that of
+        the input row it comes from.  The commit record notes which folders
+        each value was computed from, so only values whose folders changed
+        since are read and written.  Another ``basis`` (whatever else ``build``
+        depends on) recomputes every value; if nothing changed, no version is
+        written.
+        """
+        now: dict[str, list] = {}
+        for source in inputs:
+            for v, part in self.commit_record(*source)["parts"].items():
+                now.setdefault(v, [basis]).append([source[1], *_folders(part)])
+        stored = self.commit_record(layer, name) if self.exists(layer, name) else {}
+        before, parts = stored.get("meta", {}).get("built_from", {}), stored.get("parts", {})
+        carry = {v: part for v, part in parts.items() if v in now and now[v] == before.get(v)}
+        if stored and set(carry) == set(now) == set(parts):
+            return self.read(layer, name)
+        changed = [_folder_key_value(v) for v in now if v not in carry]
+        rows = build(*[self.read(*source, values=changed) for source in inputs])
+        return self.publish_by_value(layer, name, rows, value(rows), carry=carry, meta={"built_from": now})
 
     def clone(self, layer: str, name: str, source: "TableStore") -> DataFrame:
         """Make ``layer.name`` of this store a copy of the same table in
@@ -263,27 +367,16 @@ class TableStore:
         if "parts" not in rec:
             raise ValueError(f"{layer}.{name} is not filed by value")
         base = source.table_dir(layer, name)
-        parts = {k: _resolve(base, rel) for k, rel in rec["parts"].items()}
-        versions = self.versions(layer, name)
-        seq = (versions[-1] + 1) if versions else 1
-        record = {"version": seq, "data": None, "schema": rec["schema"], "parts": parts, "meta": dict(rec.get("meta", {}))}
-        self.fs.write_text_atomic(f"{self._commit_dir(layer, name)}/{seq:08d}.json", json.dumps(record))
+        there = {k: [_resolve(base, rel) for rel in _folders(part)] for k, part in rec["parts"].items()}
+        parts = {k: folders if len(folders) > 1 else folders[0] for k, folders in there.items()}
+        seq, _ = self._next_version(layer, name)
+        self._commit(layer, name, {"version": seq, "data": None, "schema": rec["schema"], "parts": parts, "meta": dict(rec.get("meta", {}))})
         return self.read(layer, name)
 
-    # -- load journal ----------------------------------------------------
-    def _journal(self, load_id: str) -> str:
-        safe = "".join(ch if ch.isalnum() else "_" for ch in load_id)
-        return f"{self.root}/_loads/{safe}.json"
-
-    def load_done(self, load_id: str) -> bool:
-        return self.fs.exists(self._journal(load_id))
-
-    def load_details(self, load_id: str) -> dict:
-        return json.loads(self.fs.read_text(self._journal(load_id)))
 
-    def mark_load_done(self, load_id: str, details: dict | None = None) -> None:
-        if not self.load_done(load_id):
-            self.fs.write_text_atomic(self._journal(load_id), json.dumps(details or {}))
+def _folders(part: str | list[str]) -> list[str]:
+    """The folders that hold one value: one, or two after an upsert."""
+    return [part] if isinstance(part, str) else part
 
 
 def _resolve(base: str, folder: str) -> str:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import exact_dedup, language, licenses, mixing, ngram_join, packing, quality_rules, secrets, token_counts
-from starmart.llm.rows import folder
+from starmart.llm import bpe, exact_dedup, fill_in_middle, language, licenses, mixing, ngram_join, packing, quality_rules, secrets, token_counts, whitening
+from starmart.llm.rows import folder, stored
 from starmart.llm.vocabulary import tokenizer_path
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 2048
 SEQUENCE = 4096
 
@@ -94,3 +95,39 @@ def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
         joined(F.concat(names("phrases"), names("notices"))).alias("labels"),
         F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(F.coalesce(best, F.lit(0.0))).alias("score"),
     )
+
+
+def middles_filled_in(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, and digests of its new text
+    and of the original text restored from that."""
+    made = fill_in_middle.fill_in_middle(documents(spark, source_dir))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the eight directions of most variance, each
+    scaled to variance one."""
+    vectors = stored(whitening.whole_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet")), "vectors")
+    model = whitening.fit(vectors)
+    made = stored(whitening.whiten(vectors, model), "whitened")
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    parts = made.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(made)).alias("identity_error"),
+    )
+
+
+def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level tokens, and the digest
+    of the text decoded from them."""
+    encoded = bpe.encode_texts(documents(spark, source_dir), tokenizer_path(BYTE_TOKENIZER))
+    digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), *digests)

@@ -112,10 +112,12 @@ def flag_possible(df: DataFrame, bitmap: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def map_texts(docs: DataFrame, function: Callable[[str], tuple], result: str, columns: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+def map_texts(
+    docs: DataFrame, function: Callable[..., tuple], result: str, columns: tuple[str, ...] = ("doc_id",), text: str = "text", with_columns: bool = False
+) -> DataFrame:
     """Apply ``function`` to every whole text; a null text counts as empty.
 
-    Returns ``columns`` and the fields that ``result`` declares.  Texts go
+    With ``with_columns`` it also receives the values of ``columns``.  Returns ``columns`` and the fields that ``result`` declares.  Texts go
     through Python a few hundred at a time, so memory stays bounded.
     """
     wanted = docs.select(*columns, F.coalesce(F.col(text), F.lit("")).alias("text_"))
@@ -131,7 +133,8 @@ def map_texts(docs: DataFrame, function: Callable[[str], tuple], result: str, co
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                found = list(zip(*map(function, part.column(len(columns)).to_pylist()), strict=True))
+                given = [part.column(len(columns)).to_pylist(), *(part.column(i).to_pylist() for i in range(len(columns)) if with_columns)]
+                found = list(zip(*map(function, *given), strict=True))
                 made = [pa.array(v, kind) for v, kind in zip(found, kinds, strict=True)]
                 kept = [part.column(i).cast(out.field(i).type) for i in range(len(columns))]
                 yield pa.RecordBatch.from_arrays([*kept, *made], schema=out)

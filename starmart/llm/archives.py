@@ -26,12 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.rows import with_package
+from starmart.sources.fs import FileSystem
 
 #: Header fields of ARC records by version of the format.
 ARC_FIELDS = {
     "1": ["url", "ip", "date", "type", "length"],
     "2": ["url", "ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"],
 }
+#: Description of those fields in a version block.
+ARC_HEADS = {
+    "1": "URL IP-address Archive-date Content-type Archive-length",
+    "2": "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
+}
+ARCHIVE_BYTES = 32_000_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 COMPRESSION = 3
 
@@ -124,6 +131,86 @@ def read_warc(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         yield head, block
 
 
+def _member(head: str, data: bytes) -> bytes:
+    """One ARC record as a gzip member of its own."""
+    return gzip.compress(f"{head} {len(data)}\n".encode() + data + b"\n", COMPRESSION, mtime=0)
+
+
+class _ArcWriter:
+    """Archives of bounded size in a folder, of one version after the other.
+
+    They keep hidden names until their task has finished.
+    """
+
+    def __init__(self, folder: str, date: str):
+        self._system, self._place = open_uri(folder)
+        self._date, self._out, self._size, self._version = date, None, 0, "2"
+        self.names: list[str] = []
+
+    def _extra(self) -> str:
+        return f" 200 - - {self._size} {self.names[-1]}" if self._version == "2" else ""
+
+    def write(self, url: str, kind: str, data: bytes) -> None:
+        if self._out is None or self._size >= ARCHIVE_BYTES:
+            self.close()
+            self._version, self._size = "1" if self._version == "2" else "2", 0
+            self.names.append(f"{uuid.uuid4().hex}.arc.gz")
+            self._out = self._system.open_output_stream(f"{self._place}/.{self.names[-1]}", compression=None)
+            head = f"{self._version} 0 archive\n{ARC_HEADS[self._version]}\n\n".encode()
+            self._out.write(_member(f"filedesc://{self.names[-1]} 0.0.0.0 {self._date} text/plain{self._extra()}", head))
+        self._out.write(_member(f"{url} 0.0.0.0 {self._date} {kind}{self._extra()}", data))
+        self._size += len(data)
+
+    def close(self) -> None:
+        if self._out is not None:
+            self._out.close()
+
+
+def _write_pages(folder: str, date: str, document_field: str):
+    def work(batches):
+        out = _ArcWriter(folder, date)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                page, url, html = (batch.column(c)[i].as_py() for c in range(3))
+                payload = (html or "").encode()
+                header = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + (f"{document_field}: {page}\r\n" if page is not None else "")
+                address = "%20".join((url or "about:blank").split()) or "about:blank"
+                out.write(address, "text/html", f"{header}Content-Length: {len(payload)}\r\n\r\n".encode() + payload)
+        out.close()
+        yield pa.RecordBatch.from_arrays([pa.array(out.names, pa.string())], names=["name"])
+
+    return work
+
+
+def _show(folder: str):
+    """Gives the archives of finished tasks their final names."""
+
+    def work(batches):
+        system, place = open_uri(folder)
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                if system.get_file_info(f"{place}/.{name}").type.name == "File":
+                    system.move(f"{place}/.{name}", f"{place}/{name}")
+            yield batch
+
+    return work
+
+
+def write_arc_archives(pages: DataFrame, folder: str, document_field: str, date: str) -> None:
+    """Write each row of ``pages`` (``page_id``, ``url``, ``html``) as an ARC
+    record in the new ``folder``.
+
+    The page id goes to the HTTP field ``document_field``, and ``date`` (14
+    digits) is that of every record.  Null html has an empty payload, a null
+    url becomes ``about:blank`` and a null id leaves the field out.  Repeated
+    rows are written each; a table without rows leaves an empty folder.
+    """
+    FileSystem(pages.sparkSession).mkdirs(folder)
+    rows = with_package(pages.select("page_id", "url", "html"))
+    written = rows.mapInArrow(_write_pages(folder, date, document_field), "name string").checkpoint()
+    written.mapInArrow(_show(folder), "name string").write.format("noop").mode("overwrite").save()
+
+
 def archive_paths(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     """One row per archive in ``folder``; no content is read."""
     return spark.read.format("binaryFile").option("pathGlobFilter", f"*{ending}").load(folder).select("path")
@@ -195,8 +282,9 @@ def convert_archives(spark: SparkSession, source: str, target: str, document_fie
     the smallest document number stays a response: the number that its server
     sent in the HTTP field ``document_field``.  Records without a number come
     last, then date, archive and position decide.  A payload may be empty and
-    archives may repeat records.  Returns ``archive`` and ``records`` written.
+    archives may repeat records.  Without archives ``target`` stays empty.  Returns ``archive`` and ``records`` written.
     """
+    FileSystem(spark).mkdirs(target)
     archives = archive_paths(spark, source, ".arc.gz")
     index = with_package(archives).mapInArrow(_index(document_field), INDEX).checkpoint()
     number = F.expr("try_cast(document AS bigint)")
@@ -242,6 +330,7 @@ def read_archives(spark: SparkSession, folder: str, document_field: str) -> Data
 
     Length and digest are those of the full payload, also for revisits, and
     ``refers_to`` is the document number of the response that one repeats.
+    An empty folder has no rows.
     """
     records = with_package(archive_paths(spark, folder, ".warc.gz")).mapInArrow(_records(document_field), RECORDS).checkpoint()
     named = records.where("type = 'response'").select(F.col("id").alias("refers_to_id"), F.col("document").alias("refers_to"))

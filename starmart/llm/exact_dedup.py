@@ -45,7 +45,8 @@ def exact_duplicates(docs: DataFrame, **carried) -> DataFrame:
     )
     hashed = stored(hashed, "hashes")
     best = F.min(F.struct(-F.col("size"), F.col("doc_id").isNull(), "doc_id", *ROW_KEY)).alias("best")
-    groups = hashed.groupBy("content").agg(best, F.count(F.lit(1)).alias("group_size"))
+    # Storing the groups lets Spark split one that holds much of the table.
+    groups = stored(hashed.groupBy("content").agg(best, F.count(F.lit(1)).alias("group_size")), "groups")
     kept = (F.col("row_file") == F.col("best.row_file")) & (F.col("row_index") == F.col("best.row_index"))
     return hashed.join(groups, "content").select(*ROW_KEY, "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), *carried)
 

@@ -8,7 +8,6 @@ the set next, as long as it gains more than the penalty for another parameter.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,6 @@ STEPS = 12
 SMOOTHING = 0.5
 #: Trigrams overlap and repeat, so each counts as this much evidence.
 EVIDENCE = 1 / 3
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class Model(NamedTuple):
@@ -81,7 +79,7 @@ def _shares(chances: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]
 
 def proportions(text: str, model: Model) -> dict[str, float]:
     """Share of each language of the chosen set; empty if there is no letter."""
-    if not model.languages or not LETTER.search(text):
+    if not model.languages or not any(map(str.isalpha, text)):
         return {}
     found, counts = trigrams(text)
     counts = counts * EVIDENCE

@@ -7,8 +7,11 @@ bounded-error match that then counts the changes and gives the span.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from functools import lru_cache
+from heapq import heappop, heappush
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -57,54 +60,77 @@ def _search():
     return automaton, patterns
 
 
-def best_matches(pattern: regex.Pattern, text: str, low: int, high: int) -> list[regex.Match]:
-    """Matches between two places of ``text``: the best one, then those before
-    and behind it."""
-    found, ahead = [], [(low, high)]
-    while ahead:
-        low, high = ahead.pop()
+def best_matches(pattern: regex.Pattern, text: str, windows: list[tuple[int, int]]) -> list[regex.Match]:
+    """Matches that do not overlap, those with the fewest changes first.
+
+    Each window is searched by itself.  If a better match has taken a part of
+    what it found, the parts of the window on either side are searched again.
+    """
+    queue: list[tuple[int, int, int, int, regex.Match]] = []
+
+    def search(low: int, high: int) -> None:
         if m := pattern.search(text, low, high):
-            found.append(m)
-            ahead += [(low, m.start()), (m.end(), high)]
+            heappush(queue, (sum(m.fuzzy_counts), m.start(), low, high, len(queue), m))
+
+    for low, high in windows:
+        search(low, high)
+    found: list[regex.Match] = []
+    starts: list[int] = []
+    while queue:
+        _, _, low, high, _, m = heappop(queue)
+        at = bisect_left(starts, m.end())
+        if at and (taken := found[at - 1]).end() > m.start():
+            search(low, taken.start())
+            search(taken.end(), high)
+        else:
+            starts.insert(at, m.start())
+            found.insert(at, m)
     return found
 
 
 def find_notices(text: str) -> list[tuple[str, int, int, int]]:
     """(label, start, end, changes) of notices in normalised ``text``."""
     automaton, patterns = _search()
-    windows: dict[int, list[list[int]]] = {}
+    windows: dict[int, set[int]] = {}
     for end, (length, places) in automaton.iter(text):
         for n, offset in places:
-            notice, _, changes = NOTICES[n]
-            low = max(0, end + 1 - length - offset - changes)
-            high = low + len(notice) + 2 * changes
-            own = windows.setdefault(n, [])
-            if own and low <= own[-1][1]:
-                own[-1] = [min(low, own[-1][0]), max(high, own[-1][1])]
-            else:
-                own.append([low, high])
+            windows.setdefault(n, set()).add(max(0, end + 1 - length - offset - NOTICES[n][2]))
     found = []
-    for n, own in windows.items():
-        for low, high in own:
-            found += [(NOTICES[n][1], m.start(), m.end(), sum(m.fuzzy_counts)) for m in best_matches(patterns[n], text, low, high)]
+    for n, lows in windows.items():
+        notice, label, changes = NOTICES[n]
+        own: list[tuple[int, int]] = []
+        for low in sorted(lows):
+            # Seeds of one notice point to about the same place.
+            if not own or low > own[-1][0] + 2 * changes:
+                own.append((low, 0))
+            own[-1] = (own[-1][0], low + len(notice) + 2 * changes)
+        found += [(label, m.start(), m.end(), sum(m.fuzzy_counts)) for m in best_matches(patterns[n], text, own)]
     return found
 
 
+def _gaps(codes: bytes, kind: str) -> np.ndarray:
+    """Places of the spaces before each word."""
+    return np.flatnonzero(np.frombuffer(codes, kind) == ord(" "))
+
+
 def scan_text(text: str) -> tuple:
     """The fields that ``scan_licenses`` reports of one text."""
     words = text.encode().translate(LETTERS).split()
     joined = b" " + b" ".join(words) + b" "
     places = []
+    gaps = _gaps(joined, "u1") if b" license " in joined else None
     for phrase, label in PHRASES.items() if b" license " in joined else ():
         at = joined.find(b" " + phrase.encode() + b" ")
         while at >= 0:
-            places.append({"label": label, "first_word": joined.count(b" ", 0, at)})
+            places.append({"label": label, "first_word": int(np.searchsorted(gaps, at))})
             at = joined.find(b" " + phrase.encode() + b" ", at + 1)
     plain = joined.decode()
     notices = []
-    for label, start, end, changes in find_notices(plain):
-        first = plain.count(" ", 0, start + 1) - 1
-        notices.append({"label": label, "first_word": max(0, first), "last_word": max(0, plain.count(" ", 0, end) - 1), "changes": changes, "letters": end - start})
+    found = find_notices(plain)
+    gaps = _gaps(plain.encode("utf-32-le"), "<u4") if found else None
+    for label, start, end, changes in found:
+        first, last = (max(0, int(x) - 1) for x in np.searchsorted(gaps, [start + 1, end]))
+        notices.append({"label": label, "first_word": first, "last_word": last, "changes": changes, "letters": end - start})
     return len(words), sorted(places, key=lambda x: (x["first_word"], x["label"])), sorted(notices, key=lambda x: (x["first_word"], x["label"]))
 
 

@@ -20,6 +20,10 @@ el los las y en que del se por con para su al lo como más una no es
 #: Labels of English, German, French and Spanish, with or without a region.
 LISTED = r"^(?i)(en|de|fr|es)([-_]|$)"
 
+#: Letters and marks of scripts that write no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+UNSPACED_WORD = 4
+
 WINDOW = 8  # words that count as a repeated passage
 
 
@@ -121,8 +125,20 @@ def judge(measured: DataFrame) -> DataFrame:
     )
 
 
+def spaced(text: Column) -> Column:
+    """``text`` with runs of letters from scripts that write no spaces cut to
+    the length of a word, so that word rules can judge it."""
+    cut = F.regexp_replace(text, f"({UNSPACED}{{1,{UNSPACED_WORD}}})", "$1 ")
+    return F.when(F.octet_length(text) > F.length(text), cut).otherwise(text)
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that fail a rule, columns unchanged."""
+    """``docs`` without the documents that fail a rule, columns unchanged.
+
+    Chinese, Japanese, Thai and other texts without spaces count every few
+    letters as a word.  Null and empty texts fail; repeated rows are judged
+    each.
+    """
     label = [c for c in docs.columns if c == "lang"]
-    judged = judge(measure(docs.select(F.struct("*").alias("doc"), F.col("text").alias("text_"), *label), "text_", "doc"))
+    judged = judge(measure(docs.select(F.struct("*").alias("doc"), spaced(F.col("text")).alias("text_"), *label), "text_", "doc"))
     return judged.where("kept").select("doc.*")

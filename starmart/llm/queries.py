@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, exact_dedup, fill_in_middle, language, licenses, mixing, ngram_join, packing, quality_rules, secrets, token_counts, whitening
+from starmart.llm import archives, bpe, exact_dedup, fill_in_middle, language, licenses, mixing, ngram_join, packing, quality_rules, secrets, token_counts, whitening
 from starmart.llm.rows import folder, stored
 from starmart.llm.vocabulary import tokenizer_path
+from starmart.sources.store import shared_root
 
 TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 2048
+PAGE_FIELD, PAGE_DATE = "X-Page-Id", "20240102030405"
 SEQUENCE = 4096
 
 
@@ -37,8 +39,12 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds the limit."""
-    counted = token_counts.count_tokens(documents(spark, source_dir), tokenizer_path(TOKENIZER), folder(spark, "token-counts"))
+    """Bytes and tokens of every document, and whether it exceeds the limit.
+
+    Counts are kept in the shared folder, so texts counted by any earlier run
+    on the cluster are not encoded again.
+    """
+    counted = token_counts.count_tokens(documents(spark, source_dir), tokenizer_path(TOKENIZER), f"{shared_root(spark)}/starmart/token-counts")
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -65,6 +71,17 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "links")
 
 
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page written to legacy archives, converted to WARC and read back."""
+    old, new = folder(spark, "arc"), folder(spark, "warc")
+    archives.write_arc_archives(spark.read.parquet(f"{source_dir}/pages.parquet"), old, PAGE_FIELD, PAGE_DATE)
+    archives.convert_archives(spark, old, new, PAGE_FIELD).write.format("noop").mode("overwrite").save()
+    number = lambda column: F.col(column).cast("long")
+    return archives.read_archives(spark, new, PAGE_FIELD).select(
+        number("document").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), number("refers_to").alias("refers_to"), "url"
+    )
+
+
 def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every document, learnt from three quarters of them."""
     docs = documents(spark, source_dir)

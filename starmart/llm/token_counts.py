@@ -8,6 +8,7 @@ missing text once, and appends those counts for later runs.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``.
 
     ``tokenizer`` is a tokenizer file and ``cache`` the folder of stored
-    counts, which this call extends.  A null text counts as empty, repeated
+    counts, to which this call adds a folder of its own, so runs may overlap.  A null text counts as empty, repeated
     rows are counted each but encoded once, and other columns of ``docs`` play
     no part.
     """
@@ -59,19 +60,18 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     digest = content_digest(text, text_tokens(tokenizer).drops_spaces)
     seen = stored(rows.select(*ROW_KEY, F.col("doc.doc_id").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("digest")), "digests")
 
-    known = spark.createDataFrame([], CACHE)
-    if FileSystem(spark).exists(cache):
-        known = spark.read.schema(CACHE).parquet(cache)
-    known = known.where(F.col("tokenizer") == version).select("digest", "n_tokens")
+    FileSystem(spark).mkdirs(cache)
+    counts = lambda: spark.read.schema(CACHE).option("recursiveFileLookup", True).parquet(cache).where(F.col("tokenizer") == version)
+    known = counts().select("digest")
 
     # One row stands for all copies of a text, so a hot text moves once.
     first = F.min(F.struct(*ROW_KEY)).alias("first")
     missing = seen.groupBy("digest").agg(first).join(known, "digest", "left_anti").select("digest", "first.*")
     texts = rows.select(*ROW_KEY, text.alias("text")).join(missing.hint("shuffle_hash"), ROW_KEY).select("digest", "text")
     counted = with_package(texts).mapInArrow(_encode(tokenizer), "digest binary, n_tokens long")
-    counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
+    counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.parquet(f"{cache}/{uuid.uuid4().hex}")
 
-    counts = spark.read.schema(CACHE).parquet(cache).where(F.col("tokenizer") == version)
     # Runs that overlapped may both have stored a text: their counts agree.
-    counts = counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    return seen.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
+    # Storing them first lets Spark split a text that many rows share.
+    counted = stored(counts().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")).join(seen.select("digest"), "digest", "left_semi"), "counts")
+    return seen.join(counted, "digest").select("doc_id", "n_bytes", "n_tokens")

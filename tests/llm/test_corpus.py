@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starmart.llm import exact_dedup, language, licenses, mixing, ngram_join, packing, quality_rules, secrets, token_counts
+from starmart.llm import exact_dedup, language, licenses, mixing, ngram_join, packing, quality_rules, queries, secrets, token_counts
 from starmart.llm.rows import folder
 from starmart.llm.vocabulary import text_tokens, tokenizer_path
 
@@ -118,7 +119,7 @@ def test_tokens_and_packing(spark, docs, rows):
     for _ in range(2):
         found = token_counts.count_tokens(docs, TOKENIZER, cache)
         assert bag(found, "doc_id", "n_bytes", "n_tokens") == collections.Counter((r[0], len((r[1] or "").encode()), len(x)) for r, x in zip(rows, ids, strict=True))
-    stored = spark.read.parquet(cache)
+    stored = spark.read.option("recursiveFileLookup", True).parquet(cache)
     assert stored.count() == stored.select("digest").distinct().count()  # the second run encoded nothing
 
     pieces = collections.Counter()
@@ -182,6 +183,16 @@ def test_stop_words_count_only_where_the_language_has_a_list(spark):
     assert {r.doc_id for r in quality_rules.keep_good(docs.drop("lang")).collect()} == {1, 2, 3, 4}
 
 
+def test_good_texts_without_spaces_are_kept(spark):
+    draw = random.Random(8)
+    letters = {"zh": range(0x4E00, 0x5800), "ja": [*range(0x3042, 0x3090), *range(0x4E00, 0x4E80)], "th": range(0xE01, 0xE2F)}
+    line = lambda lang: "".join(chr(draw.choice(letters[lang])) for _ in range(40)) + "。"
+    texts = [(lang, "\n".join(line(lang) for _ in range(8))) for lang in letters]
+    texts += [("zh", line("zh")), ("zh", line("zh") * 20), (None, None)]  # short, repeated, and no text
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == {0, 1, 2}
+
+
 def der(tag, content):
     return bytes([tag, 0x82, *len(content).to_bytes(2, "big")]) + content
 
@@ -239,6 +250,16 @@ def test_changed_notice_before_a_better_copy():
     assert spans(f"{changed} {exact} {changed} {changed} {exact}") == [(0, 2), (5, 0), (10, 2), (15, 2), (20, 0)]
 
 
+def test_license_scan_time_grows_with_the_text():
+    def seconds(text):
+        start = time.perf_counter()
+        licenses.scan_text(text)
+        return time.perf_counter() - start
+
+    for phrase in ("mit license ", "released undr the MIT licence "):
+        assert seconds(phrase * 16_000) < 12 * max(seconds(phrase * 4_000), 0.02)
+
+
 def test_second_language_behind_a_relative_of_the_first():
     draw = random.Random(4)
     word = lambda letters: "".join(draw.choice(letters) for _ in range(5))
@@ -264,7 +285,7 @@ def test_languages_of_mixed_texts(spark):
     assert language.proportions(text("xx", 30), model) == {"xx": 1.0}
     mixed = language.proportions(text("xx", 60) + " " + text("yy", 20), model)
     assert mixed["xx"] == pytest.approx(0.75, abs=0.08)
-    assert language.proportions("12 ...", model) == {}
+    assert language.proportions("12 ...", model) == {} == language.proportions("½ ²", model)
 
 
 def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty):
@@ -281,3 +302,64 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty):
 def test_digest_of_a_text_is_that_of_its_utf8(docs, rows):
     found = exact_dedup.exact_duplicates(docs, digest=F.sha2("same", 256))
     assert {r.digest for r in found.collect()} == {hashlib.sha256(re.sub(r"[\x20\x09-\x0D]", "", r[1] or "").encode()).hexdigest() for r in rows}
+
+
+def test_pages_through_legacy_archives(spark, scratch):
+    """Pages made up for the test."""
+    import base64
+
+    draw = random.Random(2)
+    texts = [None, "", "x", "x", "été\r\n\r\nmore", "HTTP/1.1 200 OK\r\n\r\n", *(f"<p>{draw.randrange(9)}" * 50 for _ in range(40)), "x"]
+    pages = [(1000 - i, f"http://a.test/{i % 7} b" if i % 5 else None, t) for i, t in enumerate(texts)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4).write.parquet(f"{scratch}/pages.parquet")
+    first = {}
+    for page, _, html in pages:
+        first[html or ""] = min(page, first.get(html or "", page))
+    expected = set()
+    for page, _, html in pages:
+        data = (html or "").encode()
+        revisit = first[html or ""] != page
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        expected.add((page, len(data), digest, "revisit" if revisit else "response", first[html or ""] if revisit else None))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    found = bag(queries.archived_pages(spark, scratch), *columns)
+    assert found == collections.Counter(expected)
+    odd = [(None, None, "x"), (1, "u", "x"), (1, "u", "x"), (2, "u", "x")]
+    spark.createDataFrame(odd, "page_id long, url string, html string").write.parquet(f"{scratch}/odd/pages.parquet")
+    made = queries.archived_pages(spark, f"{scratch}/odd").collect()
+    assert len(made) == 4 and [r.page_id for r in made if r.record_type == "response"] == [1]
+    assert all(r.refers_to == 1 for r in made if r.record_type == "revisit")
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/none/pages.parquet")
+    assert queries.archived_pages(spark, f"{scratch}/none").count() == 0
+
+
+def test_query_columns_of_secrets_licenses_and_quality(spark, scratch):
+    """The plain kinds of each scan, found by simple searches.  All credentials
+    here are made up for the test."""
+    draw = random.Random(7)
+    bits = ["the river", "password = abcdefgh1", "Secret:short", "AKIA" + "Z9" * 8, "0af3" * 9, "MIT license", "apache, license", "General Public License", "#*$ stone", "\n", "a b c d e f g h " * 3]
+    texts = [" ".join(draw.choice(bits) for _ in range(draw.randrange(12))) for _ in range(80)] + [None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    kinds = {
+        "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
+        "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
+        "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 32),
+    }
+    secrets_found = {r.doc_id: r for r in queries.secret_spans(spark, scratch).collect()}
+    licensed = {r.doc_id: r for r in queries.license_labels(spark, scratch).collect()}
+    judged = {r.doc_id: r for r in queries.quality_verdicts(spark, scratch).collect()}
+    for i, text in enumerate(texts):
+        text = text or ""
+        spans = [(m.start(), n, f"{kind}:{m.start()}:{m.end()}") for n, (kind, (pattern, good)) in enumerate(kinds.items()) for m in re.finditer(pattern, text) if good(m)]
+        row = secrets_found[i]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(x[1] == n for x in spans) for n in range(3))
+        assert row.base_sha256 == hashlib.sha256(",".join(x[2] for x in sorted(spans)).encode()).hexdigest()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
+        row = licensed[i]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word) == (len(words), len(places), min(places)[0] if places else None, max(places)[0] if places else None)
+        assert row.base_labels == ",".join(sorted({label for _, label in places}))
+        lines = [x for x in text.split("\n") if x.strip()]
+        row = judged[i]
+        assert (row.n_symbols, row.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+        assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)

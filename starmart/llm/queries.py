@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.llm import archives, bpe, exact_dedup, fill_in_middle, language, licenses, mixing, ngram_join, packing, quality_rules, secrets, token_counts, whitening
 from starmart.llm.rows import folder, stored
 from starmart.llm.vocabulary import tokenizer_path
-from starmart.sources.store import shared_root
 
 TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -38,13 +37,13 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
-def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def token_totals(spark: SparkSession, source_dir: str, cache: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the limit.
 
-    Counts are kept in the shared folder, so texts counted by any earlier run
-    on the cluster are not encoded again.
+    ``cache`` is a lasting folder of counts: texts that an earlier run counted
+    there are not encoded again.  Without one, all distinct texts are encoded.
     """
-    counted = token_counts.count_tokens(documents(spark, source_dir), tokenizer_path(TOKENIZER), f"{shared_root(spark)}/starmart/token-counts")
+    counted = token_counts.count_tokens(documents(spark, source_dir), tokenizer_path(TOKENIZER), cache or folder(spark, "token-counts"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

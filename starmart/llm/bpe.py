@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.rows import ROW_KEY, map_texts, with_package, with_row_key
+from starmart.llm.vocabulary import ENCODED_AT_ONCE, REMEMBERED
 
 #: Bytes of a piece that one leaf holds; longer pieces are cut.
 LEAF = 1 << 15
@@ -32,6 +34,12 @@ WINDOW = 4
 #: makes the search start once in each run.
 LONG_RUN = rf"(?<!\S)\S{{{LEAF}}}|(?<!\s)\s{{{LEAF}}}"
 
+#: A space that belongs to the word behind it.
+BEFORE_WORD = re.compile(r" (?=\S)")
+
+#: New words of one text that are worth remembering, in characters.
+REMEMBERED_TEXT = 1 << 20
+
 KEY = ["doc_id", *ROW_KEY]
 
 
@@ -46,10 +54,40 @@ class ByteBpe:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._known: dict[str, bytes] = {}
         self._cut = re.compile(f"({'|'.join(map(re.escape, sorted(self._special, key=len, reverse=True)))})")
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words, each with the space before it."""
+        for start in range(0, len(words), ENCODED_AT_ONCE):
+            part = words[start : start + ENCODED_AT_ONCE]
+            made = self._tokenizer.encode_batch_fast([f" {w}" for w in part], add_special_tokens=False)
+            self._known.update((w, array("I", x.ids).tobytes()) for w, x in zip(part, made, strict=True))
+
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text, as the library gives them."""
+        """Ids of a text, as the library gives them.
+
+        A piece that a space begins goes on with what follows the space, and no
+        piece goes past one.  So a text is that of its words, each with the
+        space before it, and words met before are not encoded again.
+        """
+        if any(special in text for special in self._special):
+            return self._whole(text)
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        first, *words = text.split(" ")
+        # A space before white space belongs to that, so such words are joined
+        # to the one before.
+        new = {w for w in words if w not in self._known}
+        if any(not w or w[0].isspace() for w in new):
+            first, *words = BEFORE_WORD.split(text)
+            new = {w for w in words if w not in self._known}
+        if sum(map(len, new)) > REMEMBERED_TEXT:
+            return self._whole(text)
+        self._learn(list(new))
+        return np.concatenate([self._whole(first), np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4")])
+
+    def _whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def decode(self, ids: np.ndarray) -> str:

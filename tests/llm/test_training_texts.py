@@ -62,7 +62,7 @@ def test_fill_in_middle(docs, rows):
     assert fill_in_middle.fill_in_middle(docs.limit(0)).count() == 0
 
 
-def test_encoding_equals_the_library(docs, rows, monkeypatch):
+def test_encoding_equals_the_library(docs, rows):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(TOKENIZER)
@@ -89,6 +89,15 @@ def test_long_unsplit_pieces_are_joined_exactly(spark):
         assert r.decoded == texts[r.doc_id]
 
 
+def test_forgetting_words_changes_no_tokens(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 5)
+    draw, own = random.Random(1), bpe.ByteBpe(TOKENIZER)
+    bits = ["a", "b'", "'s", " ", "  ", "\n", " \n", "\t", "\x1c", "\x85", "\u3000", "1", "!", "é", "漢", *(f"w{i}" for i in range(20))]
+    for _ in range(2000):
+        text = "".join(draw.choice(bits) for _ in range(draw.randrange(25)))
+        assert own.encode(text).tolist() == own._tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_any_cut_of_a_piece_joins_to_the_same_tokens():
     draw, own = random.Random(2), bpe.byte_bpe(TOKENIZER)
     for letters in ["a", "ab", "theandofington", "é漢", "!?-=", "0123456789"]:

@@ -16,9 +16,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import parse_date
 from starmart.operators import quality
 from starmart.operators.relational import union_all, union_widening
 from starmart.plans import audits, checks, core, reports
+from starmart.plans.arrivals import revenue_as_known as known_revenue
 from starmart.plans.calendar import DEFAULT_START, dim_date, year_bounds_of
 from starmart.plans.history import prices_on_sale_day
 from starmart.plans.mart import DEFAULT_LOAD_TIME, STAGED_SALES, Mart, last_load, refresh, sale_month
@@ -322,6 +324,22 @@ def late_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].union(parts[1]).union(parts[2])
 
 
+def revenue_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each sale month as it was known at the end of each later month."""
+    sources = Sources(spark, source_dir)
+    sales, arrivals = [], []
+    for name, log in ARRIVAL_LOGS.items():
+        direct = name == "direct_sales"
+        seller = F.lit(0).cast("bigint").alias("reseller_id") if direct else F.col("reseller_id")
+        sale = [F.lit(name).alias("source"), seller, "transaction_id"]
+        quantity = F.col("quantity" if name == "reseller_flat_sales" else "qty").alias("qty")
+        amount = F.col("amount" if direct else "total_amount").alias("amount")
+        sales.append(sources[name].select(*sale, quantity, amount, parse_date("bought_date" if direct else "created_date").alias("sold")))
+        logged = spark.read.parquet(f"{source_dir}/{log}.parquet")
+        arrivals.append(logged.select(*sale, "qty", F.col("arrived_at").cast("timestamp").alias("arrived_at")))
+    return known_revenue(union_all(*sales), union_all(*arrivals))
+
+
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and revenue per ISO weekday and channel."""
     mart = stored_mart(spark, source_dir)

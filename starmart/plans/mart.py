@@ -33,6 +33,7 @@ from starmart.operators.incremental import guard_schema, high_watermark, newer_t
 from starmart.operators.relational import union_all
 from starmart.plans import core, staging
 from starmart.plans.calendar import DEFAULT_END, DEFAULT_START, dim_date
+from starmart.plans.quarantine import DELIVERED, QUARANTINE, as_delivered, faults, faulty_sales
 from starmart.plans.raw import RAW_NAMES, land
 from starmart.plans.schemas import CORE_TABLES, CUSTOMER_ATTRIBUTES
 from starmart.plans.suppression import erased_people, listed_customers, without_erased
@@ -191,11 +192,17 @@ def stack_sales(store: TableStore) -> None:
 
 
 def build_fact(store: TableStore) -> None:
-    """Bring the fact up to date with the staged sales and the sales agents."""
+    """Bring the fact up to date with the staged sales and the sales agents.
+
+    In a mart with a quarantine, faulty sales stay out of it.
+    """
     agents = store.read("core", "dim_sales_agent")
-    keys = str(content(agents.select("original_reseller_id", "sales_agent_key")))
-    sales = [("staging", "staging_transactions")]
-    store.derive_by_value("core", "fact_sales", sales, lambda staged: core.fact_sales(staged, agents), sale_month, keys)
+    basis = str(content(agents.select("original_reseller_id", "sales_agent_key")))
+    build = lambda staged: core.fact_sales(staged, agents)
+    if store.exists(*QUARANTINE):
+        basis += " without faults"
+        build = lambda staged: core.fact_sales(staged, agents).where(F.size(faults()) == 0)
+    store.derive_by_value("core", "fact_sales", [("staging", "staging_transactions")], build, sale_month, basis)
 
 
 class Load:
@@ -205,11 +212,21 @@ class Load:
     sales are conformed again to the delivered master data.
     """
 
-    def __init__(self, store: TableStore, kind: str, sources: dict[str, DataFrame], loaded_at, calendar=None, only_changes: bool = False):
+    def __init__(
+        self,
+        store: TableStore,
+        kind: str,
+        sources: dict[str, DataFrame],
+        loaded_at,
+        calendar=None,
+        only_changes: bool = False,
+        hold_back_faulty: bool = False,
+    ):
         self.sources = sources
         self.loaded_at = _load_id(loaded_at)
         self.calendar = calendar
         self.only_changes = only_changes
+        self.hold_back_faulty = hold_back_faulty or store.exists(*QUARANTINE)
         self.brings_sales = SALES_SOURCES[0] in sources
         self.name = self._attempt(store, f"{kind}-{dt.datetime.fromisoformat(self.loaded_at):%Y%m%dT%H%M%S%f}")
         self.store = store.within(self.name)
@@ -267,16 +284,25 @@ class Load:
             customers = direct.unionByName(resold.select(*direct.columns))
         self.store.publish("staging", "staging_customers", customers)
 
-    def stage_sales(self, source: str, conform: Callable[[DataFrame], DataFrame]) -> None:
+    def conform(self, source: str, raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Raw sales of ``source`` in the staged shape, with this load's master data."""
+        products, channels = self.table("dim_product"), self.table("dim_channel")
+        if source == "direct_sales":
+            return staging.staging_direct_sales(raw, products, channels, keep)
+        nested = source == "reseller_nested_sales"
+        quantity = "qty" if nested else "quantity"
+        return staging.staging_reseller_sales(raw, products, channels, self.table("dim_sales_agent"), quantity, nested, keep)
+
+    def stage_sales(self, source: str) -> None:
         name = STAGED_SALES[source]
         watermark = stored_watermark(self.store, "staging", name)
         if not self.brings_sales:
-            batch = conform(stored_sales(self.store, source))
+            batch = self.conform(source, stored_sales(self.store, source))
             self.store.publish_by_value("staging", name, batch, sale_month(batch), meta={"high_watermark": str(watermark)})
             return
         fresh = newer_than(self.table(RAW_NAMES[source]), watermark)
         target = self.store.read_or_none("staging", name)
-        batch = conform(fresh)
+        batch = self.conform(source, fresh)
         guard_schema(name, target, batch)
         if target is not None and fresh.isEmpty():
             return
@@ -285,12 +311,25 @@ class Load:
         # spares the next load a scan of the whole table.
         self.store.upsert_by_value("staging", name, batch, STAGED_SALES_KEYS[name], sale_month, meta={"high_watermark": self.loaded_at})
 
+    def publish_fact(self) -> None:
+        """The fact and, where faulty sales are held back, their quarantine.
+
+        All stored sales are checked, so those that new master data mend
+        leave the quarantine and enter the fact.
+        """
+        if self.hold_back_faulty:
+            agents = self.table("dim_sales_agent")
+            held = [
+                faulty_sales(source, self.conform(source, as_delivered(source, stored_sales(self.store, source)), (DELIVERED,)), agents)
+                for source in SALES_SOURCES
+            ]
+            self.store.publish(*QUARANTINE, union_all(*held))
+        build_fact(self.store)
+
     def steps(self) -> dict[str, Callable[[], object]]:
         """What writes each table, by its name."""
         table, publish = self.table, self.store.publish
         calendar = {"dim_date": lambda: self.publish_core("dim_date", dim_date(self.store.spark, *self.calendar))} if self.calendar else {}
-        dims = lambda: (table("dim_product"), table("dim_channel"), table("dim_sales_agent"))
-        feed = lambda quantity, nested: lambda raw: staging.staging_reseller_sales(raw, *dims(), quantity=quantity, nested=nested)
         return {
             **{RAW_NAMES[s]: (lambda s=s: self.land(s)) for s in self.sources},
             **calendar,
@@ -305,13 +344,9 @@ class Load:
             "dim_product": lambda: self.publish_core("dim_product", core.dim_product(table("staging_products"))),
             "staging_customers": self.stage_customers,
             "dim_customer": lambda: self.publish_core("dim_customer", core.dim_customer(table("staging_customers"))),
-            "staging_direct_sales": lambda: self.stage_sales(
-                "direct_sales", lambda raw: staging.staging_direct_sales(raw, *dims()[:2])
-            ),
-            "staging_flat_reseller_sales": lambda: self.stage_sales("reseller_flat_sales", feed("quantity", False)),
-            "staging_nested_reseller_sales": lambda: self.stage_sales("reseller_nested_sales", feed("qty", True)),
+            **{STAGED_SALES[s]: (lambda s=s: self.stage_sales(s)) for s in SALES_SOURCES},
             "staging_transactions": lambda: stack_sales(self.store),
-            "fact_sales": lambda: build_fact(self.store),
+            "fact_sales": self.publish_fact,
         }
 
     def run(self, max_parallel_steps: int = 8) -> None:
@@ -340,13 +375,16 @@ def refresh(
     calendar: tuple[dt.date, dt.date] = (DEFAULT_START, DEFAULT_END),
     max_parallel_steps: int = 8,
     only_changes: bool = False,
+    hold_back_faulty: bool = False,
 ) -> Mart:
     """Load one delivery into the warehouse (first load or repeat load).
 
     ``max_parallel_steps`` bounds how many independent steps run at once.
     ``only_changes`` says that the sales tables hold new and corrected sales
-    only, so customers known from earlier sales stay in their dimension.  A
-    delivery that is refused or fails leaves every table as it was.
+    only, so customers known from earlier sales stay in their dimension.
+    ``hold_back_faulty`` puts sales that fail the row checks into a quarantine
+    instead of the fact, from this load on.  A delivery that is refused or
+    fails leaves every table as it was.
     """
     delivered = {name: sources[name] for name in SOURCE_SCHEMAS}
     last, now = last_load(store), _load_id(loaded_at)
@@ -357,7 +395,7 @@ def refresh(
         if changed:
             raise DeliveryError(f"load time {now} belongs to a delivery with other rows in {changed}")
         return Mart(store, "unchanged")
-    Load(store, "load", delivered, loaded_at, calendar, only_changes).run(max_parallel_steps)
+    Load(store, "load", delivered, loaded_at, calendar, only_changes, hold_back_faulty).run(max_parallel_steps)
     return Mart(store)
 
 

@@ -107,12 +107,12 @@ def staging_customers(
     )
 
 
-def staging_direct_sales(raw_direct: DataFrame, dim_product: DataFrame, dim_channel: DataFrame) -> DataFrame:
+def staging_direct_sales(raw_direct: DataFrame, dim_product: DataFrame, dim_channel: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Direct sales in the common sales shape.
 
     Product and channel are found by id.  The customer key is hashed from the
     id alone, so unknown customers keep a key.  Amounts stay unrounded and
-    there is no commission.
+    there is no commission.  ``keep`` names raw columns to pass on as well.
     """
     sales = raw_direct.select(
         surrogate_key(F.lit(0), "customer_id").alias("customer_key"),
@@ -124,6 +124,7 @@ def staging_direct_sales(raw_direct: DataFrame, dim_product: DataFrame, dim_chan
         F.col("amount").alias("total_amount"),
         F.col("qty").cast("int").alias("qty"),
         "loaded_timestamp",
+        *keep,
     )
     sales = lookup(
         sales,
@@ -136,7 +137,7 @@ def staging_direct_sales(raw_direct: DataFrame, dim_product: DataFrame, dim_chan
     return sales.select(
         *[
             F.lit(None).cast("double").alias(c) if c in ("commissionpaid", "commissionpct") else F.col(c)
-            for c in STAGING_DIRECT_SALES.fieldNames()
+            for c in [*STAGING_DIRECT_SALES.fieldNames(), *keep]
         ]
     )
 
@@ -148,6 +149,7 @@ def staging_reseller_sales(
     dim_sales_agent: DataFrame,
     quantity: str,
     nested: bool,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """A reseller feed in the common sales shape.
 
@@ -155,7 +157,7 @@ def staging_reseller_sales(
     count).  Money is rounded to 3 decimals and the commission is the
     reseller's rate times the rounded amount.  ``quantity`` names the feed's
     quantity column; the nested feed also keeps its product name and created
-    date.
+    date.  ``keep`` names raw columns to pass on as well.
     """
     sales = raw_feed.select(
         surrogate_key("reseller_id", "customer_email").alias("customer_key"),
@@ -168,6 +170,7 @@ def staging_reseller_sales(
         F.col(quantity).cast("int").alias("quantity"),
         "loaded_timestamp",
         "created_date",
+        *keep,
     )
     # A name may belong to several products; a sale takes the first by key.
     sales = lookup(
@@ -184,7 +187,7 @@ def staging_reseller_sales(
         "commissionpaid", commission("commissionpct", "total_amount")
     )
     schema = STAGING_NESTED_RESELLER_SALES if nested else STAGING_FLAT_RESELLER_SALES
-    return sales.select(*schema.fieldNames())
+    return sales.select(*schema.fieldNames(), *keep)
 
 
 def staging_transactions(direct: DataFrame, flat: DataFrame, nested: DataFrame) -> DataFrame:

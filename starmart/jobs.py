@@ -525,6 +525,14 @@ def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.monthly_demand_forecast(mart.fact(), mart.table("dim_product"))
 
 
+def demand_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The demand forecast's error on the last three months, held out."""
+    from starmart.plans import models
+
+    mart = stored_mart(spark, source_dir)
+    return models.forecast_backtest(mart.fact(), mart.table("dim_product"))
+
+
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers clustered by recency, frequency and spend."""
     from starmart.plans import models

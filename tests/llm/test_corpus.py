@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import random
 import re
 import time
@@ -10,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starmart.llm import exact_dedup, language, licenses, mixing, ngram_join, packing, quality_rules, queries, secrets, token_counts
@@ -299,6 +301,24 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_pipeline_packs_whole_documents_without_copies(spark, small_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    sequences, documents = collections.defaultdict(list), collections.defaultdict(list)
+    for r in corpus_pipeline.run(spark, small_dir).collect():
+        sequences[r.sequence_id].append((r.offset, r.length))
+        documents[r.doc_id].append((r.start, r.length))
+    for pieces in sequences.values():
+        ends = [0, *itertools.accumulate(length for _, length in sorted(pieces))]
+        assert [offset for offset, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 4096
+    # A document may be taken more than once, but always whole.
+    library = Tokenizer.from_file(TOKENIZER)
+    sizes = {i: len(library.encode(texts[i], add_special_tokens=False).ids) + 1 for i in documents}
+    assert all(sum(length for _, length in pieces) % sizes[i] == 0 for i, pieces in documents.items())
+    words = {i: re.findall(r"[^ \t-\r]+", texts[i].lower()) for i in documents}
+    shingles = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for w in words.values()]
+    assert all(5 * len(a & b) < 4 * len(a | b) for a, b in itertools.combinations(shingles, 2))
+
+
 def test_digest_of_a_text_is_that_of_its_utf8(docs, rows):
     found = exact_dedup.exact_duplicates(docs, digest=F.sha2("same", 256))
     assert {r.digest for r in found.collect()} == {hashlib.sha256(re.sub(r"[\x20\x09-\x0D]", "", r[1] or "").encode()).hexdigest() for r in rows}

@@ -204,13 +204,19 @@ def heavy_hitter_products(fact: DataFrame, dim_product: DataFrame, min_share: fl
 
 def sales_rollup_channel_agent_year(fact: DataFrame, dim_date: DataFrame, dim_channel: DataFrame) -> DataFrame:
     """Rows and revenue rolled up (year, agent, channel) -> (year, agent) ->
-    (year) -> total.  ``level`` counts the rolled-up columns."""
-    rows = lookup(fact, dim_date, "bought_date_key", "date_key", {"year_key": "year_key"})
+    (year) -> total.  ``level`` counts the rolled-up columns.
+
+    A roll-up copies its input once per level, so the fact is summed up per
+    day, agent and channel first.
+    """
+    amount = F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("amount")
+    daily = fact.groupBy("bought_date_key", "sales_agent_key", "channel_key").agg(_count().alias("rows"), amount)
+    rows = lookup(daily, dim_date, "bought_date_key", "date_key", {"year_key": "year_key"})
     rows = lookup(rows, dim_channel, "channel_key", "channel_key", {"channel_name": "channel_name"})
     agg = rows.rollup("year_key", "sales_agent_key", "channel_name").agg(
         F.grouping_id().alias("gid"),
-        _count().alias("sales"),
-        money_sum("total_amount").alias("revenue"),
+        F.sum("rows").alias("sales"),
+        F.round(F.sum("amount"), 2).cast("double").alias("revenue"),
     )
     level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).when(F.col("gid") == 3, 2).otherwise(3)
     return agg.select(

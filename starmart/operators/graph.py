@@ -14,7 +14,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     node-value graph: each round, every value takes the smallest label of its
     nodes and every node the smallest label of its values.  Both steps are
     aggregations that combine partially before the shuffle, so a value
-    shared by a huge number of nodes costs one row per task; the node-value
+    shared by a huge number of nodes costs one row per task.  Values of a
+    single node link nothing and are left out from the start; the node-value
     join is split by adaptive execution if a value is skewed.  After each
     round every node also takes its label's label (pointer jumping): labels
     are always node ids of the same component and never grow, so this is
@@ -23,6 +24,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     when no label changes; they end, since labels only ever shrink.  Returns (``id``, ``component``).
     """
     links = links.where(F.col("value").isNotNull()).select("id", "value").distinct().checkpoint()
+    shared = links.groupBy("value").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1").select("value").checkpoint()
+    links = links.join(shared, "value", "left_semi").checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
     changed = 1
     while changed:

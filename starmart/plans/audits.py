@@ -87,7 +87,7 @@ def duplicate_transactions_report(direct: DataFrame, flat: DataFrame, nested: Da
     def report(df: DataFrame, source: str, reseller: F.Column) -> DataFrame:
         keyed = df.withColumn("__reseller", reseller.cast("bigint"))
         keys = ["__reseller", "transaction_id"]
-        repeated = keyed.groupBy(*keys).agg(_count().alias("n")).where(F.col("n") > 1).select(*keys)
+        repeated = keyed.groupBy(*keys).agg(_count().alias("n")).where(F.col("n") > 1).select(*keys).checkpoint()
         rows = keyed.join(bounded_broadcast(repeated, 1_000_000), keys, "left_semi")
         versions = rows.groupBy(*keys, *[c for c in df.columns if c != "transaction_id"]).agg(_count().alias("n"))
         per_key = versions.groupBy(*keys).agg(F.sum("n").alias("copies"), _count().alias("versions"))

@@ -1,11 +1,9 @@
-"""Helpers the corpus operators share: row keys, stored tables, per-text maps
-and a bitmap that keeps rows which cannot match out of a shuffle."""
+"""Helpers the corpus operators share: row keys, stored tables and per-text maps."""
 
 from __future__ import annotations
 
 import shutil
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -15,7 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.store import shared_root
+from starmart.operators.bitmaps import bitmap_of as bitmap_of, flag_possible as flag_possible
+from starmart.sources.store import folder as folder, stored
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,7 +23,6 @@ SPACES = r"[\x20\x09-\x0D]+"
 #: Where a row is stored.  It tells rows apart whose ids repeat or are null.
 ROW_KEY = ["row_file", "row_index"]
 
-BITMAP_BITS = 1 << 24  # 2 MB, whatever the number of keys
 TEXTS_AT_ONCE = 256
 
 
@@ -42,22 +40,6 @@ def with_package(df: DataFrame) -> DataFrame:
     return df
 
 
-def folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name under the cluster's shared folder."""
-    return f"{shared_root(spark)}/starmart/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Later steps read files instead of repeating the work, also after an
-    executor is lost.
-    """
-    path = folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_files(docs: DataFrame) -> DataFrame:
     """``docs`` if its rows come straight from files, else stored first.
 
@@ -84,34 +66,6 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return with_row_key(docs).join(kept.select(*ROW_KEY), ROW_KEY, "left_semi").select("doc.*")
 
 
-def _slot(*columns: str):
-    return F.pmod(F.xxhash64(*columns), F.lit(BITMAP_BITS)) + 1
-
-
-def bitmap_of(keys: DataFrame, *columns: str) -> DataFrame:
-    """The hashes of ``keys`` as a bitmap of fixed size, so it can be broadcast."""
-    slot = _slot(*columns)
-    return (
-        keys.select(F.bitmap_bucket_number(slot).alias("bitmap_part"), F.bitmap_bit_position(slot).alias("bit"))
-        .groupBy("bitmap_part")
-        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
-    )
-
-
-def flag_possible(df: DataFrame, bitmap: DataFrame, *columns: str) -> DataFrame:
-    """Add ``possible``: false only where the row's key is not in the bitmap."""
-    slot = _slot(*columns)
-    bit = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.call_function("getbit", byte, (bit % 8).cast("int")) == 1
-    return (
-        df.withColumn("bitmap_part", F.bitmap_bucket_number(slot))
-        .join(F.broadcast(bitmap), "bitmap_part", "left")
-        .withColumn("possible", F.coalesce(is_set, F.lit(False)))
-        .drop("bitmap_part", "bitmap")
-    )
-
-
 def map_texts(
     docs: DataFrame, function: Callable[..., tuple], result: str, columns: tuple[str, ...] = ("doc_id",), text: str = "text", with_columns: bool = False
 ) -> DataFrame:

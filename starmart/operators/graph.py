@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.store import stored
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
@@ -20,13 +22,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     round every node also takes its label's label (pointer jumping): labels
     are always node ids of the same component and never grow, so this is
     safe and lets a long chain settle in logarithmically many rounds.
-    Labels are checkpointed each round so the plan stays short.  Rounds stop
+    Labels are stored each round so the plan stays short.  Rounds stop
     when no label changes; they end, since labels only ever shrink.  Returns (``id``, ``component``).
     """
-    links = links.where(F.col("value").isNotNull()).select("id", "value").distinct().checkpoint()
-    shared = links.groupBy("value").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1").select("value").checkpoint()
-    links = links.join(shared, "value", "left_semi").checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    links = stored(links.where(F.col("value").isNotNull()).select("id", "value").distinct(), "links")
+    shared = links.groupBy("value").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1").select("value")
+    links = stored(links.join(shared, "value", "left_semi"), "shared-links")
+    linked = links.select("id").distinct().join(nodes, "id", "left_semi")
+    labels = stored(linked.select("id", F.col("id").alias("label")), "labels")
     changed = 1
     while changed:
         value_label = links.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))
@@ -35,14 +38,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             "id", "label", F.least("label", F.coalesce("offer", "label")).alias("step")
         )
         jump = stepped.select(F.col("id").alias("step"), F.col("step").alias("jump"))
-        new = (
-            stepped.join(jump, "step", "left")
-            .select("id", "label", F.least("step", F.coalesce("jump", "step")).alias("new_label"))
-            .checkpoint()
-        )
+        jumped = stepped.join(jump, "step", "left").select("id", "label", F.least("step", F.coalesce("jump", "step")).alias("new_label"))
+        new = stored(jumped, "labels")
         changed = new.where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = new.select("id", F.col("new_label").alias("label"))
-    return labels.select("id", F.col("label").alias("component"))
+    # Nodes without a shared value took no part in the rounds.
+    return nodes.select("id").distinct().join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("component"))
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

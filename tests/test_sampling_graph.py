@@ -84,8 +84,8 @@ def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
         [(f"n{i:03d}", f"v{i}") for i in range(n - 1)] + [(f"n{i + 1:03d}", f"v{i}") for i in range(n - 1)],
         "id string, value string",
     )
-    checkpoint, stored = type(nodes).checkpoint, []
-    monkeypatch.setattr(type(nodes), "checkpoint", lambda df: stored.append(df) or checkpoint(df))
+    write, stored = graph.stored, []
+    monkeypatch.setattr(graph, "stored", lambda df, purpose: stored.append(df) or write(df, purpose))
     out = graph.connected_components(nodes, links)
     assert len(stored) <= 2 + 12  # nodes, links, and the labels of each round
     assert {r.component for r in out.collect()} == {"n000"}

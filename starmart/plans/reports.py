@@ -16,6 +16,7 @@ from starmart.functions.dates import month_key_from_date_key, month_number_from_
 from starmart.functions.money import SUM_TYPE, money_sum
 from starmart.operators.pairs import common_groups
 from starmart.operators.relational import bounded_broadcast, lookup
+from starmart.sources.store import stored
 
 
 def _count() -> F.Column:
@@ -380,7 +381,8 @@ def product_recommendations(fact: DataFrame, most: int = 10) -> DataFrame:
     A customer bought a product if one of the sales has units above zero.
     ``share`` is the part of the product's customers who bought the other.
     """
-    bought = fact.where("qty > 0 and product_key is not null").select("customer_key", "product_key").distinct().checkpoint()
+    bought = fact.where("qty > 0 and product_key is not null").select("customer_key", "product_key").distinct()
+    bought = stored(bought, "purchases")
     buyers = bought.groupBy("product_key").agg(_count().alias("buyers"))
     shared = common_groups(bought, "customer_key", "product_key")
     best = Window.partitionBy("product_key").orderBy(F.desc("groups"), "other")

@@ -399,16 +399,18 @@ def product_recommendations(fact: DataFrame, most: int = 10) -> DataFrame:
 def sales_wide_table(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Every fact row with readable names in place of its keys.
 
-    Of the customer only city and country are shown.
+    Of the customer only city and country are shown.  Customers are the one
+    dimension that is not broadcast, so they are joined first, while rows are
+    short: names are added after that shuffle.
     """
-    wide = lookup(fact, dims["dim_date"], "bought_date_key", "date_key", {"sale_date": "date_value", "year_key": "year_key", "month_key": "month_key"})
+    home = {"customer_city": "customer_city", "customer_country": "customer_country"}
+    wide = lookup(fact, dims["dim_customer"], "customer_key", "customer_key", home, broadcast_limit=None)
+    wide = lookup(wide, dims["dim_date"], "bought_date_key", "date_key", {"sale_date": "date_value", "year_key": "year_key", "month_key": "month_key"})
     wide = lookup(wide, dims["dim_channel"], "channel_key", "channel_key", {"channel_name": "channel_name"})
     wide = lookup(wide, dims["dim_sales_agent"], "sales_agent_key", "sales_agent_key", {"seller": "reseller_name"})
     wide = lookup(wide, dims["dim_product"], "product_key", "product_key", {"product_name": "product_name"})
     card = {"card_city": "city_name", "card_country": "country_name", "card_region": "region_name"}
     wide = lookup(wide, dims["dim_geography"], "geography_key", "geography_key", card)
-    home = {"customer_city": "customer_city", "customer_country": "customer_country"}
-    wide = lookup(wide, dims["dim_customer"], "customer_key", "customer_key", home, broadcast_limit=None)
     return wide.select(
         "sales_key", "transaction_id", "sale_date", "year_key", "month_key", "channel_name", "seller", "product_name",
         *card, *home, "qty", "total_amount", "commissionpaid",

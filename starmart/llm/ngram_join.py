@@ -49,6 +49,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def list_keys(sums: np.ndarray) -> np.ndarray:
+    """Keys of inverted lists, in 40 bits: they take less room than 64, and two
+    lists that share a key by chance cost a comparison but lose no pair."""
+    return mixed(sums) >> np.uint64(24)
+
+
 def shingles(text: str, width: int) -> np.ndarray:
     """Sorted distinct hashes of the word n-grams of a text.
 
@@ -73,9 +79,11 @@ class Similarity:
         if not Fraction(1, 2) <= least < 1:
             raise ValueError("the least similarity must be 0.5 or more and below 1")
         self.least = least
-        self.bounds = [1]  # a similar set is in the same size class or the next
+        # A similar set is in the same size class or a neighbouring one.  Classes
+        # are twice as wide as that needs, so half of all sets may meet one only.
+        self.bounds = [1]
         while self.bounds[-1] < 1 << 40:
-            self.bounds.append(floor(self.bounds[-1] / least) + 1)
+            self.bounds.append(floor(self.bounds[-1] / least**2) + 1)
 
     def overlap(self, a: int, b: int) -> int:
         """Members that sets of these sizes share at least."""
@@ -86,9 +94,10 @@ class Similarity:
         others = range(ceil(self.least * size), floor(size / self.least) + 1)
         return sorted({self.overlap(size, other) for other in others if self.overlap(size, other) <= min(size, other)})
 
-    def classes(self, size: int) -> tuple[int, int]:
+    def classes(self, size: int) -> list[int]:
+        """Classes of the larger set of any pair that a set of ``size`` is in."""
         own = int(np.searchsorted(self.bounds, size, "right")) - 1
-        return own, own + 1
+        return [own, own + 1] if floor(size / self.least) >= self.bounds[own + 1] else [own]
 
     def parts(self, size_class: int) -> int:
         """Parts for pairs whose larger set is in this class."""
@@ -96,7 +105,7 @@ class Similarity:
         return needed + SPARE + needed // SPARE_SHARE
 
     def part_keys(self, members: np.ndarray) -> np.ndarray:
-        """Keys of the parts of a set, for both classes that it may meet.
+        """Keys of the parts of a set, for each class that it may meet.
 
         Of two sets with at most d differences, the first part that both have
         alike and not empty comes after at most d others in either set.  So a
@@ -114,10 +123,10 @@ class Similarity:
             listed = int(self.most_differences(size + largest)) + 1
             label = np.uint64(size_class << 32)
             sums = np.add.reduceat(spread, starts)[:listed]
-            keys.append(mixed(sums + (label + place[starts[:listed]].astype("u8")) * MIX))
+            keys.append(list_keys(sums + (label + place[starts[:listed]].astype("u8")) * MIX))
             if len(starts) < listed:
                 empty = np.setdiff1d(np.arange(count), place[starts]).astype("u8")
-                keys.append(mixed((label + empty) * MIX))
+                keys.append(list_keys((label + empty) * MIX))
         return np.concatenate(keys)
 
     def sketch(self, members: np.ndarray) -> np.ndarray:
@@ -126,7 +135,7 @@ class Similarity:
         Sets with d differences have at most d different bytes, also after
         neighbouring bytes are added up to compare sketches of two lengths.
         """
-        parts = 1 << max(0, len(members).bit_length() - 2)
+        parts = 1 << max(0, len(members).bit_length() - 1)
         place = ((members >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype("i8")
         starts = np.flatnonzero(np.diff(place, prepend=-1))
         sums = np.zeros(parts, "u1")
@@ -142,7 +151,7 @@ class Similarity:
         """A key for each subset that a small set lists."""
         spread = mixed(members)
         return np.concatenate(
-            [mixed(spread[np.array(list(combinations(range(len(members)), size)))].sum(axis=1, dtype="u8") + np.uint64(size)) for size in self.subset_sizes(len(members))]
+            [list_keys(spread[np.array(list(combinations(range(len(members)), size)))].sum(axis=1, dtype="u8") + np.uint64(size)) for size in self.subset_sizes(len(members))]
         )
 
     def boundary(self, sizes: dict[int, int]) -> int:

@@ -7,6 +7,8 @@ import random
 import re
 import time
 import zlib
+from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pytest
@@ -71,6 +73,20 @@ def test_exact_duplicates(docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_similar_sets_share_one_of_few_short_keys():
+    draw, similar, listed, needed = np.random.default_rng(3), ngram_join.Similarity(Fraction(4, 5)), 0, 0
+    for size in range(30, 1200, 7):
+        members = np.unique(draw.integers(0, 1 << 64, size, "u8"))
+        fewer = members[: ceil(0.8 * size)]
+        more = np.unique(np.concatenate([members, draw.integers(0, 1 << 64, size // 4, "u8")]))
+        keys = similar.part_keys(members)
+        assert np.intersect1d(keys, similar.part_keys(fewer)).size and np.intersect1d(keys, similar.part_keys(more)).size
+        assert keys.max() < 1 << 40
+        listed += len(keys)
+        needed += int(similar.most_differences(size + size * 5 // 4)) + 1
+    assert listed < 1.6 * needed
+
+
 @pytest.mark.parametrize(("width", "least"), [(4, "0.85"), (5, "0.8"), (1, "0.6")])
 def test_similar_documents_equal_all_pairs(docs, rows, width, least):
     sets = []

@@ -1,7 +1,9 @@
 """What the store and the reports shuffle and write, beside their results."""
 
 from starmart.functions.keys import packed, unpacked
+from starmart.jobs import stored_mart
 from starmart.operators.incremental import without_keys
+from starmart.plans.schemas import DIM_CUSTOMER
 from starmart.sources.store import TableStore, shared_root
 
 
@@ -20,6 +22,16 @@ def test_derived_table_shares_files_and_keeps_all_rows(spark, tmp_path):
     assert store.versions("staging", "both") == version
 
 
+def test_customer_dimension_shares_the_staged_customers_files(spark, small_dir):
+    mart = stored_mart(spark, small_dir)
+    staged = mart.store.commit_record("staging", "staging_customers")["data"]
+    assert all(f"/staging/staging_customers/{staged}/" in file for file in mart.table("dim_customer").inputFiles())
+    columns = mart.table("dim_customer").columns
+    assert columns == DIM_CUSTOMER.fieldNames()
+    assert mart.table("dim_customer").exceptAll(mart.table("staging_customers").select(*columns)).isEmpty()
+    assert mart.table("dim_customer").count() == mart.table("staging_customers").count()
+
+
 def test_few_remaining_rows_are_found_without_shuffling_whole_rows(spark):
     target = spark.range(1000).selectExpr("nullif(id, 7) as id", "repeat('x', 50) as text")
     batch = spark.range(10, 1000)

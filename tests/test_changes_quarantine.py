@@ -8,9 +8,10 @@ import datetime as dt
 import pytest
 
 from starmart.plans.arrivals import revenue_as_known
-from starmart.plans.changes import publish_changes
+from starmart.plans.changes import of_differing_sales, publish_changes
 from starmart.plans.mart import refresh
 from starmart.plans.quarantine import QUARANTINE, with_release
+from starmart.plans.schemas import FACT_SALES
 from starmart.plans.upkeep import rebuild
 from starmart.sources.store import TableStore
 from tests.test_mart_cases import LOAD1, LOAD2, delivery, direct_sale, flat_sale
@@ -37,6 +38,21 @@ def test_the_feed_lists_only_sales_whose_rows_differ(spark, small_dir, store):
         publish_changes(store, since=99)
 
 
+def test_only_rows_of_differing_sales_are_compared(spark):
+    def rows(before, after, *sales):
+        filled = {"commissionpaid": None, "commissionpct": None} | {c: 1 for c in ("channel_key", "bought_date_key", "geography_key", "qty", "transaction_id", "sales_agent_key")}
+        made = [filled | {"sales_key": key, "customer_key": "c", "product_key": "p", "product_price": 1.0, "total_amount": amount} | more for key, amount, more in sales]
+        schema = FACT_SALES.simpleString().removeprefix("struct<").removesuffix(">")
+        return spark.createDataFrame(made, schema).selectExpr("*", f"{before} as rows_before", f"{after} as rows_after")
+
+    same = [(f"same {i}", 1.0, {}) for i in range(1000)] + [("same 0", 1.0, {})]
+    old = rows(1, 0, *same, ("amount", 1.0, {}), ("repeat", 1.0, {}), ("repeat", 1.0, {}), ("null", 1.0, {"commissionpaid": 5.0}), ("gone", 1.0, {}))
+    new = rows(0, 1, *same, ("amount", 2.0, {}), ("repeat", 1.0, {}), ("null", 1.0, {"commissionpct": 5.0}), ("new", 1.0, {}))
+    elsewhere = rows(1, 1, ("amount", 3.0, {}), ("same 1", 3.0, {}))
+    found = sorted(r.sales_key for r in of_differing_sales(old.union(new).union(elsewhere)).collect())
+    assert found == ["amount"] * 3 + ["gone", "new", "null", "null"] + ["repeat"] * 3
+
+
 def test_faulty_sales_wait_until_master_data_mend_them(spark, small_dir, store):
     cards = [("Card A", "Alba", 1.0, "P-1"), ("Card B", "Brno", 1.0, "P-2")]
     direct = [direct_sale(0), direct_sale(0, product="P-2"), direct_sale(0, product="P-2"), direct_sale(1, amount=0.0, date=None)]

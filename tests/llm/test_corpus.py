@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from starmart.llm import exact_dedup, language, licenses, mixing, ngram_join, packing, quality_rules, queries, secrets, token_counts
 from starmart.llm.rows import folder
-from starmart.llm.vocabulary import text_tokens, tokenizer_path
+from starmart.llm.vocabulary import TextTokens, text_tokens, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, size string"
 TOKENIZER = tokenizer_path("word_bpe_49k.json")
@@ -154,6 +154,17 @@ def test_tokens_and_packing(spark, docs, rows):
         assert [at for at, _ in sorted(own)] == ends[:-1] and ends[-1] <= 512
 
 
+def test_letters_and_marks_of_a_word_are_encoded_apart():
+    library, own = Tokenizer.from_file(TOKENIZER), TextTokens(TOKENIZER)
+    marks = [chr(c) for c in range(33, 127) if not chr(c).isalnum()]
+    texts = [f"{word}{a}{b} {word.upper()}{b}s" for word in ("straße", "don", "µªº") for a in marks for b in marks]
+    for text in [" ".join(texts), *texts[::97]]:
+        assert np.frombuffer(own(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    own = TextTokens(TOKENIZER)
+    own("größte!! größte%%")
+    assert "größte".encode() in own._known
+
+
 def test_packs_leave_no_needless_gap():
     draw = random.Random(3)
     lengths = [draw.randint(1, 100) for _ in range(2000)]

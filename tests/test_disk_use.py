@@ -3,7 +3,9 @@
 from starmart.functions.keys import packed, unpacked
 from starmart.jobs import stored_mart
 from starmart.operators.incremental import without_keys
+from starmart.plans import core, mart
 from starmart.plans.schemas import DIM_CUSTOMER
+from starmart.sources.files import Sources
 from starmart.sources.store import TableStore, shared_root
 
 
@@ -32,6 +34,27 @@ def test_customer_dimension_shares_the_staged_customers_files(spark, small_dir):
     assert mart.table("dim_customer").count() == mart.table("staging_customers").count()
 
 
+def test_fact_shares_the_files_of_staged_direct_sales(spark, small_dir):
+    loaded = stored_mart(spark, small_dir)
+    direct = loaded.table("staging_direct_sales")
+    assert set(direct.inputFiles()) <= set(loaded.fact().inputFiles())
+    computed = core.fact_sales(direct, loaded.table("dim_sales_agent"))
+    stored = loaded.fact().where("sales_agent_key = 0")
+    assert stored.count() == direct.count()
+    assert computed.exceptAll(stored).isEmpty()
+
+
+def test_large_delivery_is_filed_by_month_without_a_shuffle(spark, small_dir, tmp_path, monkeypatch):
+    sales = Sources(spark, small_dir)["direct_sales"]
+    assert mart.by_month("direct_sales", sales, 1) is not sales
+    monkeypatch.setattr(mart, "ROWS_TO_FILE_ALONE", 0)
+    assert mart.by_month("direct_sales", sales, 1) is sales
+    fact = mart.refresh(Sources(spark, small_dir), TableStore(spark, f"{shared_root(spark)}/{tmp_path.name}-alone")).fact()
+    expected = stored_mart(spark, small_dir).fact()
+    assert fact.count() == expected.count()
+    assert fact.exceptAll(expected).isEmpty()
+
+
 def test_few_remaining_rows_are_found_without_shuffling_whole_rows(spark):
     target = spark.range(1000).selectExpr("nullif(id, 7) as id", "repeat('x', 50) as text")
     batch = spark.range(10, 1000)

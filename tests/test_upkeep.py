@@ -127,6 +127,18 @@ def test_erased_people_are_named_nowhere_and_stay_away(spark, small_dir, store):
     assert again.table("raw_customers").count() == 1
 
 
+def test_erasing_few_people_shuffles_no_staged_sales(spark, small_dir, store, monkeypatch):
+    sources = delivery(spark, small_dir, direct=[direct_sale(0)], flat=[flat_sale(0, 1001, email="ann@x.test"), flat_sale(1, 1001, email="cy@x.test")])
+    mart = refresh(sources, store, LOAD1)
+    before = {r.transaction_id: r.customer_key for r in mart.fact().where("sales_agent_key = 1001").collect()}
+    gathered = []
+    monkeypatch.setattr("starmart.sources.store.gathered_by", lambda df, value: gathered.append(value) or df)
+    erase_people(store, spark.createDataFrame([("ann@x.test",)], "email string"))
+    after = {r.transaction_id: r.customer_key for r in mart.fact().where("sales_agent_key = 1001").collect()}
+    assert not gathered
+    assert after[0] != before[0] and after[1] == before[1]
+
+
 def test_product_history_keeps_unbroken_periods(spark, store):
     day = lambda month: dt.date(2020, month, 1)
     products = lambda *found: spark.createDataFrame([(n, "Alba", p, i) for i, n, p in found], "name string, city string, price double, product_id string")
